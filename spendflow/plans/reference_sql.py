@@ -114,3 +114,209 @@ SELECT line_id, account_id,
   coalesce(abs(z_score) > 3, false) OR coalesce(budget_utilization > 1, false)
     OR coalesce(other_share > 0.3, false) AS any_anomaly
 FROM ({FEATURES_ARRIVAL_ORDER_SQL})"""
+
+# Mail: sender filter, body choice, HTML to text (named entities), collapse, pattern.
+_COLLAPSE = "trim(regexp_replace({x}, '[" + _WS + "]+', ' ', 'g'))"
+_HTML_TEXT = _COLLAPSE.replace("{x}", r"""replace(replace(replace(replace(replace(replace(replace(
+    regexp_replace(regexp_replace(regexp_replace(regexp_replace({h},
+      '(?s)<!--.*?-->', '', 'g'),
+      '(?is)<script\b[^>]*>.*?</script\s*>', '', 'g'),
+      '(?is)<style\b[^>]*>.*?</style\s*>', '', 'g'),
+      '(?s)<[^>]*>', '', 'g'),
+    '&nbsp;', chr(160)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&#39;', ''''), '&amp;', '&')""")
+_ALERT_RE = r"""(?i)(?:for|of) \$([0-9]+\.[0-9]{2}) (?:at|to|from)?[""" + _WS + r"""]*([A-Za-z0-9 &/#'\-]+?)(?: on your|\.|$)"""
+
+MAIL_CTE = r"""
+msgs AS (
+  SELECT DISTINCT ON (uid, landed_at) * FROM alert_messages
+),
+bank AS (
+  SELECT *,
+    CASE WHEN length(text) > 0 THEN text WHEN length(html) > 0 THEN html END AS raw_body
+  FROM msgs WHERE contains(lower(sender), 'alerts@northbank.example')
+),
+bodies AS (
+  SELECT *,
+    CASE WHEN regexp_matches(raw_body, '^[""" + _WS + r"""]*<') THEN """ + _HTML_TEXT.replace("{h}", "raw_body") + r"""
+         ELSE """ + _COLLAPSE.replace("{x}", "raw_body") + r""" END AS body
+  FROM bank
+),
+alerts AS (
+  SELECT uid, landed_at, account_id,
+    (DATE '1970-01-01' + CAST(floor((epoch(sent_at) + utc_offset_minutes * 60) / 86400) AS INTEGER)) AS date,
+    trim(regexp_extract(body, '""" + _ALERT_RE.replace("'", "''") + r"""', 2)) AS merchant,
+    -CAST(regexp_extract(body, '""" + _ALERT_RE.replace("'", "''") + r"""', 1) AS DECIMAL(18,2)) AS amount
+  FROM bodies WHERE body IS NOT NULL AND regexp_matches(body, '""" + _ALERT_RE.replace("'", "''") + r"""')
+)"""
+
+HTML_TO_TEXT_SQL = "WITH " + MAIL_CTE.split(",\nbank AS")[0] + """
+SELECT uid, landed_at, """ + _HTML_TEXT.replace("{h}", "html") + """ AS text_out FROM msgs WHERE length(html) > 0"""
+
+ALERT_EXTRACT_SQL = "WITH " + MAIL_CTE + "\nSELECT * FROM alerts"
+
+UNMATCHED_ALERTS_SQL = "WITH " + MAIL_CTE + r"""
+SELECT uid, landed_at, account_id,
+  CASE WHEN body IS NULL THEN 'no_body' ELSE 'no_match' END AS reason, body
+FROM bodies
+WHERE body IS NULL OR NOT regexp_matches(body, '""" + _ALERT_RE.replace("'", "''") + r"""')"""
+
+_MERCHANT_CLEAN = r"""trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+      upper({m}), '\p{Nd}{4,}', '', 'g'),
+      '[""" + _WS + r"""]+[A-Z]{2}\n?$', ''),
+      '[^A-Z ]', '', 'g'),
+      ' +', ' ', 'g'))"""
+
+MASTER_CTE = MAIL_CTE + r""",
+alert_rows AS (
+  SELECT a.account_id, a.date, a.merchant_clean, a.amount,
+    coalesce((SELECT r.category FROM category_rules r
+              WHERE contains(a.merchant_clean, r.keyword) ORDER BY r.priority LIMIT 1), 'Other') AS category,
+    a.uid, a.landed_at
+  FROM (SELECT *, """ + _MERCHANT_CLEAN.replace("{m}", "merchant") + r""" AS merchant_clean FROM alerts) a
+),
+master AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, date, merchant_clean, amount ORDER BY landed_at, uid) AS rn
+    FROM alert_rows) WHERE rn = 1
+)"""
+
+ALERT_INGEST_SQL = "WITH " + MASTER_CTE + """
+SELECT account_id, date, merchant_clean, amount, category, uid FROM master"""
+
+MERGED_CTE = LEDGER_CTE + "," + MASTER_CTE + r""",
+merged AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, date, merchant_clean, amount
+                                 ORDER BY (line_id IS NULL) DESC, line_id DESC, landed_at DESC, uid DESC) AS rn
+    FROM (
+      SELECT account_id, date, merchant_clean, amount, category, 'historical' AS source, line_id,
+             NULL::VARCHAR AS uid, NULL::TIMESTAMPTZ AS landed_at FROM ledger
+      UNION ALL
+      SELECT account_id, date, merchant_clean, amount, category, 'new', NULL::BIGINT, uid, landed_at FROM master
+    )) WHERE rn = 1
+)"""
+
+LEDGER_MERGE_SQL = "WITH " + MERGED_CTE + """
+SELECT account_id, date, merchant_clean, amount, category, source, line_id, uid FROM merged"""
+
+_SCORED_BODY = r""",
+f AS (
+  SELECT m.*, date_trunc('month', m.date)::DATE AS month, CAST(m.amount * 100 AS BIGINT) AS c,
+         coalesce(b.budget, 0)::DECIMAL(18,2) AS budget
+  FROM merged m LEFT JOIN category_budgets b USING (category)
+),
+w AS (
+  SELECT *,
+    sum(c) OVER (PARTITION BY account_id, month, category ORDER BY (line_id IS NULL), line_id, landed_at, uid
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_c,
+    sum(c) OVER (PARTITION BY account_id, month, category) AS mct,
+    sum(CASE WHEN c < 0 THEN c ELSE 0 END) OVER (PARTITION BY account_id, month) AS mtot,
+    count(*) FILTER (WHERE category = 'Other') OVER (PARTITION BY account_id, month) AS n_other,
+    count(*) OVER (PARTITION BY account_id, month) AS n_month,
+    count(*) OVER r5 AS rn, sum(c) OVER r5 AS rs, sum(c::HUGEINT * c) OVER r5 AS rss
+  FROM f
+  WINDOW r5 AS (PARTITION BY account_id, category ORDER BY (line_id IS NULL), line_id, landed_at, uid
+                ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+),
+s AS (
+  SELECT *, round_even(rs / rn, 0) AS mean_c,
+    CASE WHEN rn = 1 THEN 0 ELSE round_even(sqrt(greatest((rn * rss - rs * rs)::DOUBLE, 0) / (rn * (rn - 1))), 0) END AS std_c
+  FROM w
+),
+feat AS (
+  SELECT account_id, line_id, uid, landed_at, date, merchant_clean, amount, category, source, month,
+    (cum_c / 100)::DECIMAL(18,2) AS cumulative_category_spend,
+    (mct / 100)::DECIMAL(18,2) AS monthly_spend_category,
+    budget,
+    round_even(100.0 * abs(mct) / CASE WHEN budget = 0 THEN 100 ELSE CAST(budget * 100 AS BIGINT) END, 0) / 100 AS budget_utilization,
+    (mtot / 100)::DECIMAL(18,2) AS monthly_total_spend,
+    round_even(100.0 * n_other / n_month, 0) / 100 AS other_ratio,
+    mean_c / 100 AS rolling_mean,
+    std_c / 100 AS rolling_std,
+    round_even(100.0 * (c - mean_c) / CASE WHEN std_c = 0 THEN 100 ELSE std_c END, 0) / 100 AS z_score,
+    n_other::DOUBLE / n_month AS other_share
+  FROM s
+),
+scored AS (
+  SELECT *,
+    coalesce(abs(z_score) > 3, false) AS spike_anomaly,
+    coalesce(budget_utilization > 1, false) AS budget_anomaly,
+    coalesce(other_share > 0.3, false) AS other_anomaly,
+    coalesce(abs(z_score) > 3, false) OR coalesce(budget_utilization > 1, false)
+      OR coalesce(other_share > 0.3, false) AS any_anomaly
+  FROM feat
+)"""
+
+SCORED_CTE = MERGED_CTE + _SCORED_BODY
+
+DAILY_SCORING_SQL = "WITH " + SCORED_CTE + """
+SELECT * EXCLUDE (landed_at, other_share) FROM scored"""
+
+NEW_ANOMALIES_SQL = "WITH " + SCORED_CTE + """
+SELECT account_id, date, merchant_clean, amount, category, uid, spike_anomaly, budget_anomaly, other_anomaly
+FROM scored WHERE any_anomaly AND source = 'new'"""
+
+RUN_COUNTS_SQL = "WITH " + SCORED_CTE + """
+SELECT list_sort(list_distinct(list(source))) AS sources,
+  count(*) FILTER (WHERE source = 'new') AS new_rows, count(*) AS total_rows,
+  count(*) FILTER (WHERE source = 'new' AND any_anomaly) AS flagged_new,
+  count(*) FILTER (WHERE any_anomaly) AS flagged_total
+FROM scored"""
+
+MONTHLY_ANOMALY_COUNTS_SQL = "WITH " + SCORED_CTE + """
+SELECT account_id, month, count(amount) AS total_transactions, count(*) FILTER (WHERE any_anomaly) AS anomalies,
+  count(amount) - count(*) FILTER (WHERE any_anomaly) AS normal
+FROM scored GROUP BY ALL"""
+
+_CYCLE = "CASE WHEN day(date) >= 15 THEN date_trunc('month', date)::DATE + 14 ELSE (date_trunc('month', date) - INTERVAL 1 MONTH)::DATE + 14 END"
+
+CYCLE_SPEND_SQL = "WITH " + SCORED_CTE + f"""
+SELECT account_id, {_CYCLE} AS cycle_start, category, sum(amount)::DECIMAL(18,2) AS spend FROM scored GROUP BY ALL"""
+
+FLAGGED_CYCLE_SPEND_SQL = "WITH " + SCORED_CTE + f"""
+SELECT account_id, {_CYCLE} AS cycle_start, category, sum(amount)::DECIMAL(18,2) AS spend, count(*) AS flagged
+FROM scored WHERE any_anomaly GROUP BY ALL"""
+
+THRESHOLD_SWEEP_SQL = "WITH " + SCORED_CTE + r""",
+grid AS (
+  SELECT z.v AS z_thresh, b.v AS budget_thresh, o.v AS other_ratio_thresh
+  FROM (VALUES (2.5), (3.0), (3.5)) z(v), (VALUES (1.0), (1.1)) b(v), (VALUES (0.2), (0.3), (0.4)) o(v)
+),
+pred AS (
+  SELECT g.*, s.any_anomaly AS truth,
+    coalesce(abs(s.z_score) > g.z_thresh, false) OR coalesce(s.budget_utilization > g.budget_thresh, false)
+      OR coalesce(s.other_share > g.other_ratio_thresh, false) AS p
+  FROM scored s, grid g
+),
+c AS (
+  SELECT z_thresh::DOUBLE AS z_thresh, budget_thresh::DOUBLE AS budget_thresh, other_ratio_thresh::DOUBLE AS other_ratio_thresh,
+    count(*) FILTER (WHERE p AND truth) AS tp, count(*) FILTER (WHERE p AND NOT truth) AS fp,
+    count(*) FILTER (WHERE NOT p AND truth) AS fn, count(*) FILTER (WHERE NOT p AND NOT truth) AS tn
+  FROM pred GROUP BY ALL
+),
+sc AS (
+  SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+            CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM c
+)
+SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM sc"""
+
+SWEEP_RANKING_SQL = """
+SELECT row_number() OVER (ORDER BY f1 DESC, z_thresh, budget_thresh, other_ratio_thresh)::INT AS rank,
+  z_thresh, budget_thresh, other_ratio_thresh, f1
+FROM (""" + THRESHOLD_SWEEP_SQL + ")"
+
+DETECTOR_EVALUATION_SQL = "WITH " + LEDGER_CTE + r""",
+flags AS (""" + DETECT_ANOMALIES_SQL.replace("WITH ", "", 0) + r"""),
+verdict AS (
+  SELECT line_id, arg_max(is_anomaly, (reviewed_at, review_id)) AS v FROM anomaly_reviews GROUP BY line_id
+),
+j AS (SELECT f.account_id, f.any_anomaly AS p, v.v AS t FROM flags f JOIN verdict v USING (line_id) WHERE v.v IS NOT NULL),
+c AS (
+  SELECT account_id, count(*) FILTER (WHERE p AND t) AS tp, count(*) FILTER (WHERE p AND NOT t) AS fp,
+    count(*) FILTER (WHERE NOT p AND t) AS fn, count(*) FILTER (WHERE NOT p AND NOT t) AS tn FROM j GROUP BY ALL
+),
+sc AS (
+  SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+            CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM c
+)
+SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM sc"""

@@ -32,8 +32,12 @@ def _norm(v):
         return None
     if isinstance(v, Decimal):
         return float(v)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return str(v)[:10] if len(str(v)) >= 10 and str(v)[10:].strip(" 0:") == "" else str(v)
+    if isinstance(v, pd.Timestamp) or (hasattr(v, "isoformat") and not isinstance(v, str)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        text = ts.isoformat(sep=" ")
+        return text[:10] if text[10:].strip(" 0:") == "" else text
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
