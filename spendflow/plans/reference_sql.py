@@ -320,3 +320,106 @@ sc AS (
             CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM c
 )
 SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM sc"""
+
+SERIES_CTE = LEDGER_CTE + r""",
+sums AS (
+  SELECT account_id, category, date_trunc('month', date)::DATE AS ds, sum(amount) AS s FROM ledger GROUP BY ALL
+),
+cal AS (
+  SELECT account_id, unnest(generate_series(min(ds), max(ds), INTERVAL 1 MONTH))::DATE AS ds FROM sums GROUP BY account_id
+),
+cats AS (SELECT unnest(['Bills','Food','Grocery','Other','Shopping','Utility','cashback','trip']) AS category),
+series AS (
+  SELECT c.account_id, k.category, c.ds, coalesce(s.s, 0)::DOUBLE AS y
+  FROM cal c CROSS JOIN cats k LEFT JOIN sums s ON s.account_id = c.account_id AND s.category = k.category AND s.ds = c.ds
+)"""
+
+CATEGORY_MONTH_SERIES_SQL = "WITH " + SERIES_CTE + "\nSELECT * FROM series"
+
+MONTH_CATEGORY_PIVOT_SQL = "WITH " + SERIES_CTE + """
+SELECT account_id, ds AS month,
+  sum(y) FILTER (WHERE category = 'Bills') AS Bills, sum(y) FILTER (WHERE category = 'Food') AS Food,
+  sum(y) FILTER (WHERE category = 'Grocery') AS Grocery, sum(y) FILTER (WHERE category = 'Other') AS Other,
+  sum(y) FILTER (WHERE category = 'Shopping') AS Shopping, sum(y) FILTER (WHERE category = 'Utility') AS Utility,
+  sum(y) FILTER (WHERE category = 'cashback') AS cashback, sum(y) FILTER (WHERE category = 'trip') AS trip
+FROM series GROUP BY ALL"""
+
+EXPENSE_CTE = LEDGER_CTE + r""",
+exp AS (
+  SELECT account_id, date_trunc('month', date)::DATE AS ds, sum(amount)::DOUBLE AS y FROM ledger WHERE amount < 0 GROUP BY ALL
+),
+ecal AS (
+  SELECT account_id, unnest(generate_series(min(ds), max(ds), INTERVAL 1 MONTH))::DATE AS ds FROM exp GROUP BY account_id
+),
+expense AS (
+  SELECT c.account_id, c.ds,
+    last_value(e.y IGNORE NULLS) OVER (PARTITION BY c.account_id ORDER BY c.ds ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y
+  FROM ecal c LEFT JOIN exp e USING (account_id, ds)
+)"""
+
+MONTHLY_EXPENSE_SERIES_SQL = "WITH " + EXPENSE_CTE + "\nSELECT * FROM expense"
+
+EXPENSE_SERIES_SMOOTHED_SQL = "WITH " + EXPENSE_CTE + r""",
+cl AS (
+  SELECT account_id, ds, y, least(greatest(y, -1000), -10) AS y_clean FROM expense WHERE ds <> DATE '2025-06-01'
+),
+md AS (
+  SELECT *, CASE WHEN lag(y_clean) OVER w IS NOT NULL AND lead(y_clean) OVER w IS NOT NULL
+                 THEN list_sort([lag(y_clean) OVER w, y_clean, lead(y_clean) OVER w])[2] END AS m
+  FROM cl WINDOW w AS (PARTITION BY account_id ORDER BY ds)
+),
+bf AS (
+  SELECT *, first_value(m IGNORE NULLS) OVER (PARTITION BY account_id ORDER BY ds ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS b
+  FROM md
+)
+SELECT account_id, ds, y, y_clean,
+  coalesce(b, last_value(b IGNORE NULLS) OVER (PARTITION BY account_id ORDER BY ds ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS y_smooth
+FROM bf"""
+
+SERIES_SMOOTHING_SQL = "WITH " + SERIES_CTE + """
+SELECT *, (lag(y) OVER (PARTITION BY account_id, category ORDER BY ds) + y) / 2 AS y_smooth FROM series"""
+
+HOLDOUT_SPLIT_SQL = "WITH " + SERIES_CTE + """
+SELECT account_id, category, ds, row_number() OVER (PARTITION BY account_id, category ORDER BY ds DESC) <= 3 AS is_test
+FROM series"""
+
+EVENT_REGRESSOR_SQL = "WITH " + SERIES_CTE + r""",
+hits AS (
+  SELECT s.account_id, s.category, s.ds, list_sort(list_distinct(list(e.holiday) FILTER (WHERE e.holiday IS NOT NULL))) AS events
+  FROM series s LEFT JOIN spend_events e
+    ON s.ds BETWEEN (e.ds + to_months(e.lower_window))::DATE AND (e.ds + to_months(e.upper_window))::DATE
+  GROUP BY ALL
+)
+SELECT account_id, category, ds, coalesce(events, []) AS events,
+  CASE WHEN len(coalesce(events, [])) > 0 THEN 1.0 ELSE 0.0 END AS event FROM hits"""
+
+LINEAR_TREND_FORECAST_SQL = "WITH " + SERIES_CTE + r""",
+t AS (
+  SELECT *, datediff('month', min(ds) OVER (PARTITION BY account_id, category), ds)::DOUBLE AS tm FROM series
+),
+fit AS (
+  SELECT account_id, category, min(ds) AS t0, max(ds) AS last, count(*) AS n,
+    regr_slope(y, tm) AS b, regr_intercept(y, tm) AS a, avg(y) AS ybar FROM t GROUP BY ALL
+),
+h AS (SELECT unnest([1, 2, 3]) AS h)
+SELECT account_id, category, (last + to_months(h))::DATE AS ds,
+  CASE WHEN n = 1 OR b IS NULL THEN ybar ELSE a + b * datediff('month', t0, (last + to_months(h))::DATE) END AS yhat
+FROM fit, h"""
+
+TREND_BACKTEST_ERROR_SQL = "WITH " + SERIES_CTE + r""",
+t AS (
+  SELECT *, datediff('month', min(ds) OVER (PARTITION BY account_id, category), ds)::DOUBLE AS tm,
+    row_number() OVER (PARTITION BY account_id, category ORDER BY ds DESC) <= 3 AS is_test,
+    count(*) OVER (PARTITION BY account_id, category) AS n
+  FROM series
+),
+fit AS (
+  SELECT account_id, category, count(*) AS k, regr_slope(y, tm) AS b, regr_intercept(y, tm) AS a, avg(y) AS ybar
+  FROM t WHERE NOT is_test AND n >= 5 GROUP BY ALL
+),
+e AS (
+  SELECT t.account_id, t.category,
+    t.y - CASE WHEN f.k = 1 OR f.b IS NULL THEN f.ybar ELSE f.a + f.b * t.tm END AS err
+  FROM t JOIN fit f USING (account_id, category) WHERE t.is_test
+)
+SELECT account_id, category, avg(abs(err)) AS mae, sqrt(avg(err * err)) AS rmse FROM e GROUP BY ALL"""
