@@ -24,7 +24,7 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: F.Column) -> DataFrame
     return kept.select(*key, *[F.col(f"_kept.{c}").alias(c) for c in payload])
 
 
-def merge_ledger(history: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_ledger(history: DataFrame, incoming: DataFrame | None) -> DataFrame:
     """Union ledger history and incoming alert rows; per key keep the last in arrival order.
 
     An incoming row replaces matching history, and repeated history keeps its
@@ -39,6 +39,8 @@ def merge_ledger(history: DataFrame, incoming: DataFrame) -> DataFrame:
         (F.col("uid") if "uid" in history.columns else F.lit(None).cast("string")).alias("uid"),
         (F.col("landed_at") if "landed_at" in history.columns else F.lit(None).cast("timestamp")).alias("landed_at"),
     )
+    if incoming is None:
+        return keep_last(h, TXN_KEY, arrival_order())
     i = incoming.select(
         "account_id", "date", "merchant_clean", "amount", "category",
         F.lit(NEW).alias("source"), F.lit(None).cast("bigint").alias("line_id"), "uid", "landed_at",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from spendflow.operators import anomalies as A
 from spendflow.operators import evaluation as EV
@@ -13,7 +14,8 @@ from spendflow.operators import merge as MG
 from spendflow.operators import reports as RP
 from spendflow.operators.ledger import NEW, TXN_KEY
 from spendflow.plans import inputs
-from spendflow.sources.sinks import overwrite_table, write_table
+from spendflow.plans.ledger_jobs import write_ledger
+from spendflow.sources.sinks import job_dir, overwrite_table, write_table
 from spendflow.sources.tables import read_table
 
 SCORED_COLUMNS = [
@@ -46,12 +48,10 @@ def master(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert mail to the mail master (first copy per key); unmatched mail to a quarantine."""
-    m = master(spark, base_dir)
-    if out_dir:
-        write_table(m, f"{out_dir}/mail_master")
-        write_table(MO.unmatched_alerts(mail(spark, base_dir)), f"{out_dir}/mail_quarantine")
-        m = spark.read.parquet(f"{out_dir}/mail_master")
-    return m.select(*MASTER_COLUMNS)
+    out_dir = out_dir or job_dir(spark, "alert_ingest")
+    write_table(master(spark, base_dir), f"{out_dir}/mail_master")
+    write_table(MO.unmatched_alerts(mail(spark, base_dir)), f"{out_dir}/mail_quarantine")
+    return spark.read.parquet(f"{out_dir}/mail_master").select(*MASTER_COLUMNS)
 
 
 def merged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,10 +59,15 @@ def merged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ledger_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Statement ledger plus alert transactions, incoming copy winning; optionally replaces the ledger table."""
-    m = merged(spark, base_dir)
-    if out_dir:
-        m = overwrite_table(m, f"{out_dir}/ledger")
+    """Statement ledger plus alert transactions, incoming copy winning; replaces the ledger table.
+
+    The stored ledger is read, merged and written back to the same path; the
+    merge result is checkpointed first so the job never reads files it deletes.
+    """
+    ledger_path = f"{out_dir or job_dir(spark, 'ledger_merge')}/ledger"
+    write_ledger(inputs.ledger(spark, base_dir), ledger_path)
+    history = spark.read.parquet(ledger_path)
+    m = overwrite_table(MG.merge_ledger(history, master(spark, base_dir)), ledger_path)
     return m.select(*MG.MERGED_COLUMNS)
 
 
@@ -83,20 +88,21 @@ def daily_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None
     Writes the merged ledger, the scored ledger, new anomalies, the threshold sweep
     and the monthly anomaly counts.  Nothing is written when no row is incoming.
     """
+    out_dir = out_dir or job_dir(spark, "daily_scoring")
     budgets = inputs.budgets(spark, base_dir)
-    incoming = master(spark, base_dir)
-    m = MG.merge_ledger(inputs.ledger(spark, base_dir), incoming)
-    if out_dir:
-        if incoming.isEmpty():
-            return score(m, budgets).select(*SCORED_COLUMNS)
-        m = overwrite_table(m, f"{out_dir}/ledger")
-        s = score(m, budgets).checkpoint(eager=True)
-        write_table(s.select(*SCORED_COLUMNS), f"{out_dir}/scored")
-        write_table(RP.new_anomalies(s), f"{out_dir}/new_anomalies")
-        write_table(EV.threshold_sweep(s), f"{out_dir}/threshold_sweep")
-        write_table(RP.monthly_anomaly_counts(s), f"{out_dir}/monthly_anomaly_counts")
-        return spark.read.parquet(f"{out_dir}/scored")
-    return score(m, budgets).select(*SCORED_COLUMNS)
+    ledger_path = f"{out_dir}/ledger"
+    write_ledger(inputs.ledger(spark, base_dir), ledger_path)
+    history = spark.read.parquet(ledger_path)
+    incoming = master(spark, base_dir).checkpoint(eager=True)
+    if incoming.isEmpty():
+        return score(history, budgets).select(*SCORED_COLUMNS)
+    m = overwrite_table(MG.merge_ledger(history, incoming), ledger_path)
+    s = score(m, budgets).checkpoint(eager=True)
+    write_table(s.select(*SCORED_COLUMNS), f"{out_dir}/scored")
+    write_table(RP.new_anomalies(s), f"{out_dir}/new_anomalies")
+    write_table(EV.threshold_sweep(s), f"{out_dir}/threshold_sweep")
+    write_table(RP.monthly_anomaly_counts(s), f"{out_dir}/monthly_anomaly_counts")
+    return spark.read.parquet(f"{out_dir}/scored")
 
 
 def new_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,17 +150,15 @@ LOG_COLUMNS = [*LOG_KEY, "spike_anomaly", "budget_anomaly", "other_anomaly"]
 def anomaly_log(spark: SparkSession, base_dir: str, log_path: str | None = None) -> DataFrame:
     """Append this run's new flagged rows to the anomaly log, latest copy per key and category.
 
-    With ``log_path`` the stored log (if any) is read, merged and replaced.
+    The stored log at ``log_path`` (a fresh folder by default, i.e. an empty log)
+    is read if present, merged and replaced.
     """
+    log_path = log_path or f"{job_dir(spark, 'anomaly_log')}/anomaly_log"
     s = scored(spark, base_dir)
     new = s.filter(F.col("any_anomaly") & (F.col("source") == NEW)).select(*LOG_COLUMNS, "landed_at", "uid")
-    log = None
-    if log_path:
-        try:
-            log = spark.read.parquet(log_path)
-        except Exception:
-            log = None
-    out = MG.update_log(log, new, LOG_KEY)
-    if log_path:
-        out = overwrite_table(out, log_path)
+    try:
+        log = spark.read.parquet(log_path)
+    except AnalysisException:
+        log = None
+    out = overwrite_table(MG.update_log(log, new, LOG_KEY), log_path)
     return out.select(*LOG_COLUMNS)
