@@ -16,10 +16,12 @@
 
 from __future__ import annotations
 
+import sys
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -187,8 +189,14 @@ def all_nearest_neighbours(vectors: DataFrame, k: int = 20, block_rows: int = 40
     as_query = v.select("vec_id", "v", F.col("_blk").alias("_qb"), other.alias("_cb"), F.lit(0).alias("_role"))
     as_cand = v.select("vec_id", "v", other.alias("_qb"), F.col("_blk").alias("_cb"), F.lit(1).alias("_role"))
     pairs = as_query.unionByName(as_cand)
+    ship_by_value()
     best = pairs.groupBy("_qb", "_cb").applyInPandas(
         _block_knn(k), schema="vec_id long, neighbour_id long, distance double")
     w = Window.partitionBy("vec_id").orderBy("distance", "neighbour_id")
     return (best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("vec_id", F.col("rank").cast("int"), "neighbour_id", "distance"))
+
+
+def ship_by_value() -> None:
+    """Send this module's worker code with the task, so executors need not have the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
