@@ -120,6 +120,7 @@ def compute_features(
     frames: Sequence[tuple[str, int, int]] = (CURRENT_FRAME,),
     block_rows: int = DEFAULT_BLOCK_ROWS,
     max_hot_groups: int = DEFAULT_MAX_HOT_GROUPS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add the feature columns to ledger rows (see module docstring).
 
@@ -129,6 +130,10 @@ def compute_features(
     ``expense``.  Each frame (name, lo, hi) adds ``{name}_n``, ``{name}_mean`` and
     ``{name}_std`` (rounded money doubles) for the rows lo..hi around the current one.
     Hidden helpers ``_c`` (cents), ``_other_share`` and ``_blk`` are kept for the detectors.
+
+    The input is read by four branches (group sizes, block sums, halos, rows); with
+    ``materialize`` it is checkpointed once first, so upstream parsing and
+    cleaning run once and lineage is cut.
     """
     if total not in ("net", "expense"):
         raise ValueError(f"total must be 'net' or 'expense', got {total!r}")
@@ -137,6 +142,8 @@ def compute_features(
     order_cols = list(order)
     rows = (ledger.withColumn("month", F.trunc("date", "MM"))
             .withColumn("_c", (F.col("amount") * 100).cast("long")))
+    if materialize:
+        rows = rows.checkpoint(eager=True)
     rows = _assign_blocks(rows, chunk_key, block_rows, max_hot_groups)
     halo_len = max(-lo for _, lo, _ in frames)
 
@@ -237,6 +244,7 @@ def create_features(
     block_rows: int = DEFAULT_BLOCK_ROWS,
     max_hot_groups: int = DEFAULT_MAX_HOT_GROUPS,
     extra_frames: Sequence[tuple[str, int, int]] = (),
+    materialize: bool = True,
 ) -> DataFrame:
     """The feature stage in one of its two variants.
 
@@ -261,7 +269,7 @@ def create_features(
         raise ValueError(f"order must be 'date' or 'arrival', got {order!r}")
     out = compute_features(ledger, budgets, order=ord_cols, chunk_key=chunk, total=total,
                            frames=(CURRENT_FRAME, *extra_frames), block_rows=block_rows,
-                           max_hot_groups=max_hot_groups)
+                           max_hot_groups=max_hot_groups, materialize=materialize)
     out = (out.withColumnRenamed("roll_mean", "rolling_mean")
               .withColumnRenamed("roll_std", "rolling_std")
               .withColumnRenamed("roll_z", "z_score")

@@ -2,9 +2,8 @@
 
 * Documents: one JSON text per account-month (its transactions in arrival order)
   and one per transaction.
-* Vectors: signed feature hashing of word tokens into ``dim`` buckets, L2
-  normalised.  Tokens are counted with an explode and a map-side-combined
-  aggregate, so the cost is linear in the text, all on the JVM.
+* Vectors: feature hashing of word tokens into ``dim`` buckets with Spark ML's
+  tokenizer and hashing transformer, L2 normalised: row by row on the JVM.
 * Month retrieval: the question of an account-month is matched against that
   account-month's transaction documents only, so every document meets exactly
   one question, and the top-k per question is a row-number limit that Spark
@@ -22,10 +21,13 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendflow.functions.dates import month_key, month_name
+from spendflow.operators.forecast import python_partitions
 from spendflow.operators.merge import arrival_order
 
 DEFAULT_DIM = 64
@@ -76,26 +78,18 @@ def transaction_documents(scored: DataFrame) -> DataFrame:
                          month_key(F.col("date")).alias("month"), doc.alias("doc"))
 
 
-def tokens(text: Column) -> Column:
-    """Lower-cased word tokens."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: F.length(t) > 0)
-
-
 def embed(docs: DataFrame, id_cols: list[str], text_col: str = "doc", dim: int = DEFAULT_DIM) -> DataFrame:
-    """Signed hashed bag-of-words vectors, L2 normalised, as ARRAY<DOUBLE> of length ``dim``."""
-    tok = docs.select(*id_cols, F.explode(tokens(F.col(text_col))).alias("_t"))
-    h = F.xxhash64(F.col("_t"))
-    tok = tok.select(*id_cols, F.pmod(h, F.lit(dim)).cast("int").alias("_b"),
-                     F.when(F.pmod(F.shiftright(h, 32), F.lit(2)) == 0, 1.0).otherwise(-1.0).alias("_sg"))
-    counts = tok.groupBy(*id_cols, "_b").agg(F.sum("_sg").alias("_v"))
-    sparse = counts.groupBy(*id_cols).agg(F.map_from_entries(F.collect_list(F.struct("_b", "_v"))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    out = sparse.select(*id_cols, dense.alias("_d"))
-    norm = F.sqrt(F.aggregate("_d", F.lit(0.0), lambda a, x: a + x * x))
-    vec = F.transform("_d", lambda x: F.when(norm > 0, x / norm).otherwise(x))
-    result = docs.select(*id_cols).join(out.select(*id_cols, vec.alias("embedding")), id_cols, "left")
-    zero = F.array_repeat(F.lit(0.0), dim)
-    return result.select(*id_cols, F.coalesce("embedding", zero).alias("embedding"))
+    """Hashed bag-of-words vectors, L2 normalised, as ARRAY<DOUBLE> of length ``dim``.
+
+    Spark ML's tokenizer and hashing transformer run row by row on the JVM, so
+    there is no shuffle and no Python; a document without words gets a zero vector.
+    """
+    tok = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
+    tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim)
+    base = docs.select(*id_cols, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0)
+    hashed = unit.transform(tf.transform(tok.transform(base)))
+    return hashed.select(*id_cols, vector_to_array("_unit").alias("embedding"))
 
 
 def l2(a: Column, b: Column) -> Column:
@@ -190,6 +184,7 @@ def all_nearest_neighbours(vectors: DataFrame, k: int = 20, block_rows: int = 40
     as_cand = v.select("vec_id", "v", other.alias("_qb"), F.col("_blk").alias("_cb"), F.lit(1).alias("_role"))
     pairs = as_query.unionByName(as_cand)
     ship_by_value()
+    pairs = pairs.repartition(python_partitions(pairs.sparkSession), "_qb", "_cb")
     best = pairs.groupBy("_qb", "_cb").applyInPandas(
         _block_knn(k), schema="vec_id long, neighbour_id long, distance double")
     w = Window.partitionBy("vec_id").orderBy("distance", "neighbour_id")

@@ -19,6 +19,12 @@ def category_month_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.category_month_series(inputs.ledger(spark, base_dir))
 
 
+def _series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The category series, checkpointed: it is small (one row per account, month and
+    category) and read by several branches, so the ledger under it is built once."""
+    return category_month_series(spark, base_dir).checkpoint(eager=True)
+
+
 def month_category_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.month_category_pivot(inputs.ledger(spark, base_dir))
 
@@ -28,7 +34,7 @@ def monthly_expense_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def expense_series_smoothed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.smooth_expenses(monthly_expense_series(spark, base_dir))
+    return S.smooth_expenses(monthly_expense_series(spark, base_dir).checkpoint(eager=True))
 
 
 def event_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,11 +51,11 @@ def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def linear_trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.linear_trend_forecast(category_month_series(spark, base_dir))
+    return S.linear_trend_forecast(_series(spark, base_dir))
 
 
 def trend_backtest_error(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.trend_backtest(category_month_series(spark, base_dir))
+    return S.trend_backtest(_series(spark, base_dir))
 
 
 def category_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,7 +65,7 @@ def category_forecast(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or job_dir(spark, "category_forecast")
     key = ["account_id", "category"]
-    series = category_month_series(spark, base_dir).filter(F.col("category").isin(list(FORECAST_CATEGORIES)))
+    series = _series(spark, base_dir).filter(F.col("category").isin(list(FORECAST_CATEGORIES)))
     rows = FC.with_future(series, key)
     fc = FC.forecast_series(rows, key, inputs.events(spark, base_dir), CATEGORY_CHANGEPOINT_SCALE)
     out = FC.last_points(fc, key, 5).select(*key, "ds", "yhat", "yhat_lower", "yhat_upper").checkpoint(eager=True)
@@ -73,7 +79,7 @@ def category_forecast(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def category_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FC.backtest(category_month_series(spark, base_dir), ["account_id", "category"],
+    return FC.backtest(_series(spark, base_dir), ["account_id", "category"],
                        inputs.events(spark, base_dir), CATEGORY_CHANGEPOINT_SCALE)
 
 

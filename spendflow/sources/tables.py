@@ -104,12 +104,32 @@ SCHEMAS = {
 MAX_SETTINGS_ROWS = 10_000
 
 
+FACT_TABLES = ("statement_lines", "alert_messages", "anomaly_reviews", "summary_replies", "embeddings")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``{base_dir}/{name}.parquet`` with its declared schema."""
+    """Read ``{base_dir}/{name}.parquet`` with its declared schema.
+
+    A fact table whose scan yields fewer splits than the cluster has cores (one
+    small file, one row group) is spread round-robin so the per-row parsing that
+    follows uses every core; large inputs already have enough splits and are
+    read as they are.
+    """
     path = os.path.join(base_dir, f"{name}.parquet")
     schema = SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    if name in FACT_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition an under-split input to the default parallelism; no-op otherwise."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_statement_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
