@@ -423,3 +423,99 @@ e AS (
   FROM t JOIN fit f USING (account_id, category) WHERE t.is_test
 )
 SELECT account_id, category, avg(abs(err)) AS mae, sqrt(avg(err * err)) AS rmse FROM e GROUP BY ALL"""
+
+CLEAN_MERCHANT_SQL = r"""
+SELECT line_id, merchant, """ + _MERCHANT_CLEAN.replace("{m}", "merchant") + r""" AS merchant_clean
+FROM statement_lines"""
+
+CATEGORIZE_MERCHANT_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT """ + _MERCHANT_CLEAN.replace("{m}", "merchant") + r""" AS merchant_clean FROM statement_lines
+)
+SELECT merchant_clean,
+  coalesce((SELECT r.category FROM category_rules r WHERE contains(m.merchant_clean, r.keyword)
+            ORDER BY r.priority LIMIT 1), 'Other') AS category,
+  (SELECT min(r.priority) FROM category_rules r WHERE contains(m.merchant_clean, r.keyword)) AS priority
+FROM m WHERE merchant_clean IS NOT NULL"""
+
+RUNNING_CATEGORY_SPEND_SQL = """
+SELECT line_id, account_id, month, category, cumulative_category_spend, monthly_spend_category
+FROM (""" + FEATURE_BUILD_SQL + ")"
+
+ROLLING_CATEGORY_STATS_SQL = """
+SELECT line_id, account_id, category, rolling_mean, rolling_std, z_score FROM (""" + FEATURE_BUILD_SQL + ")"
+
+MONTHLY_TOTALS_SQL = "WITH " + LEDGER_CTE + r"""
+SELECT line_id, account_id, date_trunc('month', date)::DATE AS month,
+  sum(amount) OVER m AS net_total,
+  sum(CASE WHEN amount < 0 THEN amount ELSE 0 END) OVER m AS expense_total,
+  (count(*) FILTER (WHERE category = 'Other') OVER m)::DOUBLE / count(*) OVER m AS other_share,
+  round_even(100.0 * (count(*) FILTER (WHERE category = 'Other') OVER m) / count(*) OVER m, 0) / 100 AS other_ratio
+FROM ledger WINDOW m AS (PARTITION BY account_id, date_trunc('month', date))"""
+
+BUDGET_UTILIZATION_SQL = "WITH " + LEDGER_CTE + r""",
+g AS (
+  SELECT account_id, date_trunc('month', date)::DATE AS month, category, sum(amount)::DECIMAL(18,2) AS spend
+  FROM ledger GROUP BY ALL
+)
+SELECT g.*, coalesce(b.budget, 0)::DECIMAL(18,2) AS budget,
+  round_even(100.0 * abs(CAST(g.spend * 100 AS BIGINT))
+             / CASE WHEN coalesce(b.budget, 0) = 0 THEN 100 ELSE CAST(b.budget * 100 AS BIGINT) END, 0) / 100
+    AS budget_utilization
+FROM g LEFT JOIN category_budgets b USING (category)"""
+
+DETECT_ANOMALIES_MAJORITY_SQL = f"""
+SELECT line_id, account_id,
+  coalesce(abs(z_score) > 3, false) AS spike_anomaly,
+  coalesce(budget_utilization > 1, false) AS budget_anomaly,
+  coalesce(other_share > 0.3, false) AS other_anomaly,
+  (coalesce(abs(z_score) > 3, false)::INT + coalesce(budget_utilization > 1, false)::INT
+    + coalesce(other_share > 0.3, false)::INT) >= 2 AS any_anomaly
+FROM ({FEATURES_ARRIVAL_ORDER_SQL})"""
+
+SPIKE_PRIOR_WINDOW_SQL = "WITH " + LEDGER_CTE + r""",
+w AS (
+  SELECT line_id, account_id, CAST(amount * 100 AS BIGINT) AS c,
+    count(*) OVER p AS n, sum(CAST(amount * 100 AS BIGINT)) OVER p AS s,
+    sum(CAST(amount * 100 AS BIGINT)::HUGEINT * CAST(amount * 100 AS BIGINT)) OVER p AS ss
+  FROM ledger
+  WINDOW p AS (PARTITION BY account_id, category ORDER BY date, line_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+),
+st AS (
+  SELECT *, CASE WHEN n > 0 THEN round_even(s / n, 0) END AS mean_c,
+    CASE WHEN n = 1 THEN 0 WHEN n > 1 THEN round_even(sqrt(greatest((n * ss - s * s)::DOUBLE, 0) / (n * (n - 1))), 0) END AS std_c
+  FROM w
+)
+SELECT line_id, account_id, mean_c / 100 AS prior_mean, std_c / 100 AS prior_std,
+  round_even(100.0 * (c - mean_c) / CASE WHEN std_c = 0 THEN 100 ELSE std_c END, 0) / 100 AS z_score,
+  coalesce(abs(round_even(100.0 * (c - mean_c) / CASE WHEN std_c = 0 THEN 100 ELSE std_c END, 0) / 100) > 3, false)
+    AS spike_anomaly
+FROM st"""
+
+ANOMALOUS_TRANSACTIONS_SQL = """
+SELECT line_id, account_id, date, merchant_clean, amount, category, budget_utilization, other_ratio,
+  list_concat(CASE WHEN budget_utilization > 1 THEN ['budget_anomaly'] ELSE [] END,
+              CASE WHEN other_share > 0.3 THEN ['other_anomaly'] ELSE [] END,
+              CASE WHEN abs(z_score) > 3 THEN ['spike_anomaly'] ELSE [] END) AS reasons
+FROM (""" + FEATURE_BUILD_SQL + """)
+WHERE budget_utilization > 1 OR other_share > 0.3 OR abs(z_score) > 3"""
+
+MERGE_KEY_COLLISIONS_SQL = "WITH " + LEDGER_CTE + r"""
+SELECT l.account_id, l.date, l.merchant_clean, l.amount, count(*) AS rows, count(DISTINCT s.file_name) AS files,
+  list_sort(list(l.line_id)) AS line_ids
+FROM ledger l JOIN statement_lines s USING (line_id)
+GROUP BY ALL HAVING count(*) >= 2"""
+
+ANOMALY_MESSAGES_SQL = "WITH " + SCORED_CTE + r"""
+SELECT account_id, date, merchant_clean, amount, 'spike' AS flag,
+  'Spike anomaly detected in ' || category || ' on ' || strftime(date, '%Y-%m-%d') AS message FROM scored WHERE spike_anomaly
+UNION ALL
+SELECT account_id, date, merchant_clean, amount, 'budget',
+  'Budget exceeded in ' || category || ' for ' || strftime(date, '%B %Y') FROM scored WHERE budget_anomaly
+UNION ALL
+SELECT account_id, date, merchant_clean, amount, 'other',
+  'Other anomaly in ' || category || ' on ' || strftime(date, '%Y-%m-%d') FROM scored WHERE other_anomaly"""
+
+ANOMALY_LOG_SQL = "WITH " + SCORED_CTE + r"""
+SELECT account_id, date, merchant_clean, amount, category, spike_anomaly, budget_anomaly, other_anomaly
+FROM scored WHERE any_anomaly AND source = 'new'"""
