@@ -55,3 +55,23 @@ def update_log(log: DataFrame | None, new_rows: DataFrame, key: Sequence[str]) -
     both = new if log is None else log.withColumn("_gen", F.lit(0)).unionByName(new, allowMissingColumns=True)
     order = F.struct("_gen", "landed_at", "uid") if "landed_at" in both.columns else F.struct("_gen", "uid")
     return keep_last(both, key, order).drop("_gen")
+
+
+def statement_alert_pairs(ledger: DataFrame, master: DataFrame) -> DataFrame:
+    """Alert transactions and statement lines that are one purchase spelt two ways.
+
+    The exact transaction key misses these: the alert names the merchant without
+    its city, the statement with it.  A pair has the same account, day and amount,
+    and the statement's cleaned merchant is the alert's followed by more words.
+    Statement copies are first collapsed per (account, day, amount, merchant) with
+    a map-side-combined aggregate, so a key repeated many times joins as one row.
+    """
+    lines = (ledger.groupBy("account_id", "date", "amount", "merchant_clean")
+             .agg(F.min("line_id").alias("line_id"), F.count(F.lit(1)).alias("statement_copies"))
+             .withColumnRenamed("merchant_clean", "statement_merchant"))
+    alerts = master.select("account_id", "date", "amount", F.col("merchant_clean").alias("alert_merchant"), "uid")
+    pairs = alerts.join(lines, ["account_id", "date", "amount"])
+    match = (F.length("alert_merchant") > 0) & F.col("statement_merchant").startswith(
+        F.concat(F.col("alert_merchant"), F.lit(" ")))
+    return pairs.filter(match).select("account_id", "date", "amount", "alert_merchant", "statement_merchant",
+                                      "uid", "line_id", "statement_copies")

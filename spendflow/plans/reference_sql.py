@@ -519,3 +519,14 @@ SELECT account_id, date, merchant_clean, amount, 'other',
 ANOMALY_LOG_SQL = "WITH " + SCORED_CTE + r"""
 SELECT account_id, date, merchant_clean, amount, category, spike_anomaly, budget_anomaly, other_anomaly
 FROM scored WHERE any_anomaly AND source = 'new'"""
+
+STATEMENT_ALERT_PAIRS_SQL = "WITH " + LEDGER_CTE + "," + MASTER_CTE + r""",
+lines AS (
+  SELECT account_id, date, amount, merchant_clean AS statement_merchant, min(line_id) AS line_id,
+    count(*) AS statement_copies
+  FROM ledger GROUP BY ALL
+)
+SELECT m.account_id, m.date, m.amount, m.merchant_clean AS alert_merchant, l.statement_merchant, m.uid, l.line_id,
+  l.statement_copies
+FROM master m JOIN lines l ON l.account_id = m.account_id AND l.date = m.date AND l.amount = m.amount
+WHERE length(m.merchant_clean) > 0 AND starts_with(l.statement_merchant, m.merchant_clean || ' ')"""

@@ -71,6 +71,11 @@ def ledger_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return m.select(*MG.MERGED_COLUMNS)
 
 
+def statement_alert_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert and statement copies of one purchase that the exact transaction key keeps apart."""
+    return MG.statement_alert_pairs(inputs.ledger(spark, base_dir), master(spark, base_dir))
+
+
 def score(merged_rows: DataFrame, budgets: dict, **kw) -> DataFrame:
     """Arrival-order features and default flags on merged ledger rows."""
     feats = FE.create_features(merged_rows, budgets, order="arrival", **kw)
