@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendflow.operators import ingest, ledger as ledger_ops
-from spendflow.sources.tables import load_budgets, load_events, load_rules, read_table
+from spendflow.sources.tables import read_table, settings
 
 
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -13,15 +13,15 @@ def lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rules(spark: SparkSession, base_dir: str) -> list[tuple[int, str, str]]:
-    return load_rules(read_table(spark, base_dir, "category_rules"))
+    return settings(spark, base_dir, "category_rules")
 
 
 def budgets(spark: SparkSession, base_dir: str) -> dict:
-    return load_budgets(read_table(spark, base_dir, "category_budgets"))
+    return settings(spark, base_dir, "category_budgets")
 
 
 def events(spark: SparkSession, base_dir: str) -> list:
-    return load_events(read_table(spark, base_dir, "spend_events"))
+    return settings(spark, base_dir, "spend_events")
 
 
 def raw(spark: SparkSession, base_dir: str) -> DataFrame:

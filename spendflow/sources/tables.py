@@ -125,9 +125,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition an under-split input to the default parallelism; no-op otherwise."""
+    """Round-robin repartition an input of fewer files than cores to the default parallelism.
+
+    Large inputs come as many files and are read as they are.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 
@@ -150,6 +153,18 @@ def collect_small(df: DataFrame, max_rows: int = MAX_SETTINGS_ROWS) -> list:
     return rows
 
 
+_SETTINGS_CACHE: dict = {}
+
+
+def settings(spark: SparkSession, base_dir: str, name: str):
+    """A settings table, loaded once per session and folder (they are small and fixed)."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), name)
+    if key not in _SETTINGS_CACHE:
+        loader = {"category_rules": load_rules, "category_budgets": load_budgets, "spend_events": load_events}[name]
+        _SETTINGS_CACHE[key] = loader(read_table(spark, base_dir, name))
+    return _SETTINGS_CACHE[key]
+
+
 def load_rules(rules: DataFrame) -> list[tuple[int, str, str]]:
     """Keyword rules as (priority, keyword, category), priority order."""
     rows = collect_small(rules.select("priority", "keyword", "category"))
