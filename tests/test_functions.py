@@ -51,6 +51,7 @@ def test_categorize_priority_and_duplicates(spark):
 
 
 def test_alert_pattern_cases(spark):
+    # Made-up alert sentences for the test.
     bodies = [
         ("purchase for $12.34 at CORNER CAFE #12 on your card.", Decimal("-12.34"), "CORNER CAFE #12"),
         ("payment of $50.00 to PHONE CO.", Decimal("-50.00"), "PHONE CO"),
@@ -66,6 +67,7 @@ def test_alert_pattern_cases(spark):
 
 
 def test_html_to_text(spark):
+    # A made-up HTML mail body for the test.
     html = ("\n <html><head><style>p{x:1}</style><script>var a = '<b>';</script></head><body><!-- note -->"
             "<p>Tom&amp;Jerry&nbsp;paid &#39;5&#39; &#x263A; <b>x</b>y</p></body></html>")
     got = col_values(spark, [html], mail.html_to_text)[0]

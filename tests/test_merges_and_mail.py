@@ -43,6 +43,7 @@ def test_merge_is_idempotent(spark):
 
 
 def test_master_keeps_first_mail(spark):
+    # Made-up alert mails and senders for the test.
     rows = [
         ("u2", 1, "alerts@northbank.example", T, 0, dt.datetime(2024, 5, 3, 12, 5), "s",
          "purchase for $4.00 at CAFE ROYAL on your card.", None),

@@ -97,6 +97,7 @@ def test_exact_neighbours_match_brute_force(spark):
 
 
 def test_reply_validation(spark):
+    # Made-up summary replies for the test, some deliberately broken.
     good = ('{"month": "2024-01", "total_spend": -12, "categories": [{"category": "Food", "monthly_spend": -1.5, '
             '"budget": 10, "overspend_percent": -85.0, "anomalies": ["budget_anomaly"], "rolling_mean": -1.5, '
             '"rolling_std": 0}], "recommendations": "ok", "extra": true}')
