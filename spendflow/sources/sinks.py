@@ -62,3 +62,8 @@ def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.json(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Overwrite a headed CSV table (for exports read by spreadsheet tools)."""
+    df.write.mode("overwrite").option("header", True).csv(path)

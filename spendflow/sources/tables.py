@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STATEMENT_LINES = T.StructType([
@@ -145,6 +146,13 @@ def read_statement_csv(spark: SparkSession, path: str, header: bool = False) ->
     )
 
 
+def read_month_chunk_files(spark: SparkSession, folder: str, row_schema: T.StructType) -> DataFrame:
+    """Read month-chunk files (one JSON array of rows per ``yyyy-MM.json``) with the month from the file name."""
+    df = spark.read.schema(row_schema).option("multiLine", True).json(folder)
+    name = F.col("_metadata.file_name")
+    return df.withColumn("month", F.regexp_extract(name, r"([0-9]{4}-[0-9]{2})\.json$", 1))
+
+
 def collect_small(df: DataFrame, max_rows: int = MAX_SETTINGS_ROWS) -> list:
     """Collect a settings table, refusing one with more than ``max_rows`` rows."""
     rows = df.limit(max_rows + 1).collect()
