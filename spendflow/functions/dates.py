@@ -40,3 +40,9 @@ def cycle_start(d: Column, cycle_day: int = 15) -> Column:
     """Start of the billing cycle running from ``cycle_day`` to the day before it next month."""
     shift = cycle_day - 1
     return F.date_add(F.trunc(F.date_sub(d, shift), "MM"), shift)
+
+
+def parse_month_label(label: Column) -> Column:
+    """``October 2023`` or ``2023-10`` back to the month start; anything else NULL."""
+    t = F.trim(label)
+    return F.coalesce(F.try_to_date(t, "MMMM yyyy"), F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))

@@ -114,3 +114,10 @@ def test_round_ratio_halves_to_even(spark):
     df = spark.createDataFrame([(125, 1000), (1015, 1000), (-8345, 1000), (3, 10), (7, 23)], "a long, b long")
     got = [r[0] for r in df.select(numeric.round_ratio(F.col("a"), F.col("b"))).collect()]
     assert got == [0.12, 1.02, -8.34, 0.3, 0.3]
+
+
+def test_month_labels_round_trip(spark):
+    got = col_values(spark, ["October 2023", "2023-10", " March 2025 ", "Octember 2023", None], dates.parse_month_label)
+    assert got == [dt.date(2023, 10, 1), dt.date(2023, 10, 1), dt.date(2025, 3, 1), None, None]
+    back = col_values(spark, [dt.date(2024, 10, 17)], dates.month_name, "v date")
+    assert back == ["October 2024"]
