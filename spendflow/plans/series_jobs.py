@@ -86,3 +86,12 @@ def category_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 def total_spend_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return FC.backtest(expense_series_smoothed(spark, base_dir), ["account_id"],
                        inputs.events(spark, base_dir), TOTAL_CHANGEPOINT_SCALE, y_col="y_smooth")
+
+
+def forecast_budget_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next month's forecast spend of Food, Grocery and Utility per account against the budget."""
+    key = ["account_id", "category"]
+    series = _series(spark, base_dir).filter(F.col("category").isin(list(FORECAST_CATEGORIES)))
+    fc = FC.forecast_series(FC.with_future(series, key), key, inputs.events(spark, base_dir),
+                            CATEGORY_CHANGEPOINT_SCALE)
+    return FC.budget_alerts(fc, inputs.budgets(spark, base_dir))

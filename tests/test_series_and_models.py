@@ -140,3 +140,17 @@ def test_fingerprint_equal_exactly_on_key(spark):
     fp = {r.line_id: r.fp for r in df.select("line_id", L.fingerprint(df).alias("fp")).collect()}
     assert fp[1] == fp[2] and fp[4] == fp[5]
     assert len({fp[1], fp[3], fp[4], fp[6]}) == 4
+
+
+def test_forecast_budget_alerts(spark):
+    rows = [(1, "Food", dt.date(2024, m, 1), -100.0 - 10.0 * m) for m in range(1, 13)]
+    rows += [(2, "Shopping", dt.date(2024, m, 1), -5.0) for m in range(1, 5)]
+    df = spark.createDataFrame(rows, "account_id long, category string, ds date, y double")
+    key = ["account_id", "category"]
+    fc = FC.forecast_series(FC.with_future(df, key), key, [], 0.3)
+    got = {r.account_id: r for r in FC.budget_alerts(fc, {"Food": Decimal("150"), "Shopping": Decimal("0")}).collect()}
+    food = got[1]
+    assert food.ds == dt.date(2025, 1, 1) and food.yhat == pytest.approx(-230.0, rel=0.1)
+    assert food.expected_overspend_percent == pytest.approx(round((abs(food.yhat) - 150) / 150 * 100, 2))
+    assert food.over_budget
+    assert got[2].expected_overspend_percent == 100.0 and got[2].over_budget
