@@ -86,8 +86,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, date: str = "202
     folder = folder or job_dir(pages.sparkSession, "archives")
     content = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), text_of("html").alias("html"))
     content = content.withColumn("digest", F.sha1("html"))
-    shared = (content.groupBy("digest").agg(F.max("page_id").alias("last"), F.count("*").alias("n"))
-              .where("n > 1").select("digest", "last"))
+    # Stored first, so that its size is known when the join is planned: pages move only if it is large.
+    shared = saved(content.groupBy("digest").agg(F.max("page_id").alias("last"), F.count("*").alias("n"))
+                   .where("n > 1").select("digest", "last"), "repeated-pages")
     records = content.join(shared, "digest", "left").select(
         sort_key(F.col("url")).alias("key"), "page_id", "url", "html",
         F.when(~F.col("last").eqNullSafe(F.col("page_id")), F.col("last")).alias("refers_to"))
