@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendflow.llm.common import chunks, only_rows, saved, text_of
 from spendflow.llm.components import classes
@@ -130,19 +131,19 @@ def whole_bags(texts: list[str]) -> list[bytes]:
     return [np.sort(e).tobytes() for e in np.split(element, ends[:-1])]
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(T.ArrayType(T.LongType()))
 def bands_of(texts: pd.Series) -> pd.Series:
     values = texts.tolist()
     return pd.Series([v for a, b in chunks(values) for v in band_values(values[a:b])], dtype=object)
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def bag_of(texts: pd.Series) -> pd.Series:
     values = texts.tolist()
     return pd.Series([v for a, b in chunks(values) for v in whole_bags(values[a:b])], dtype=object)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     """Shared elements of two bags by all their elements."""
     def one(a: bytes, b: bytes) -> float:

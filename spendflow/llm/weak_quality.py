@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendflow.llm.common import text_of
 from spendflow.llm.weak_labels import VoteModel, fit_votes
@@ -84,7 +85,7 @@ def train(texts: list[str], model: VoteModel, steps: int = 200, rate: float = 0.
     return w
 
 
-@F.pandas_udf("array<int>")
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
 def votes(texts: pd.Series) -> pd.Series:
     return pd.Series([votes_of(statistics(t)) for t in texts], dtype=object)
 
