@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendflow.functions.numeric import strip
+
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
 def parse_statement_date(text: Column) -> Column:
     """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` (time dropped) to DATE; anything else NULL."""
-    t = F.trim(text)
+    t = strip(text)
     day = F.substring(t, 1, 10)
     return F.when(t.rlike(ISO_DATE) | t.rlike(ISO_DATE_TIME), F.try_to_date(day, "yyyy-MM-dd"))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,30 +17,9 @@ ALERT_PATTERN = (
     r"([A-Za-z0-9 &/#'\-]+?)(?=(?: on your|\.|$))"
 )
 
-# Named character entities decoded by html_to_text, as (entity, character).
-# ``&amp;`` is decoded last so that ``&amp;lt;`` becomes ``&lt;`` and not ``<``.
-NAMED_ENTITIES = (
-    ("&nbsp;", " "),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&copy;", "©"),
-    ("&reg;", "®"),
-    ("&trade;", "™"),
-    ("&ndash;", "–"),
-    ("&mdash;", "—"),
-    ("&hellip;", "…"),
-    ("&lsquo;", "‘"),
-    ("&rsquo;", "’"),
-    ("&ldquo;", "“"),
-    ("&rdquo;", "”"),
-    ("&bull;", "•"),
-    ("&middot;", "·"),
-    ("&euro;", "€"),
-    ("&pound;", "£"),
-    ("&cent;", "¢"),
-)
+# Every named character reference of HTML, without its ``&``, and the characters it stands for.
+NAMED = json.dumps({name: chars for name, chars in html5.items() if name.endswith(";")})
+REFERENCE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 
 
 def sender_matches(sender: Column, address: str = DEFAULT_SENDER) -> Column:
@@ -51,24 +33,17 @@ def choose_body(text: Column, html: Column) -> Column:
 
 
 def _code_point_char(cp: Column) -> Column:
-    """The character of a Unicode code point (any plane)."""
-    return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
-
-
-def _decode_numeric_entities(s: Column) -> Column:
-    """Replace ``&#NNN;`` and ``&#xHH;`` with their characters."""
-    dec = F.array_distinct(F.regexp_extract_all(s, F.lit(r"&#[0-9]{1,7};"), F.lit(0)))
-    s = F.aggregate(
-        dec, s,
-        lambda acc, e: F.replace(acc, e, _code_point_char(F.regexp_extract(e, r"([0-9]+)", 1).cast("bigint"))),
-    )
-    hexe = F.array_distinct(F.regexp_extract_all(s, F.lit(r"&#[xX][0-9a-fA-F]{1,6};"), F.lit(0)))
-    return F.aggregate(
-        hexe, s,
-        lambda acc, e: F.replace(
-            acc, e, _code_point_char(F.conv(F.regexp_extract(e, r"([0-9a-fA-F]+);", 1), 16, 10).cast("bigint"))
-        ),
-    )
+    """The character of a Unicode code point; U+FFFD for a number that isn't one."""
+    valid = cp.between(1, 0xD7FF) | cp.between(0xE000, 0x10FFFF)
+    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")).otherwise(F.lit("\ufffd"))
+
+
+def _decoded(reference: Column) -> Column:
+    """What one character reference stands for; an unknown name stays as it is."""
+    code = F.when(reference.rlike("^&#[0-9]"), F.regexp_extract(reference, "([0-9]+)", 1).try_cast("bigint")).otherwise(
+        F.conv(F.right(F.concat(F.lit("0" * 8), F.regexp_extract(reference, "([0-9a-fA-F]+);", 1)), F.lit(12)), 16, 10).try_cast("bigint"))
+    named = F.try_element_at(F.from_json(F.lit(NAMED), "map<string,string>"), F.substring(reference, 2, 100))
+    return F.when(reference.startswith("&#"), _code_point_char(code)).otherwise(F.coalesce(named, reference))
 
 
 def collapse_ws(s: Column) -> Column:
@@ -85,17 +60,16 @@ def html_to_text(html: Column) -> Column:
     s = F.regexp_replace(html, r"(?s)<!--.*?-->", "")
     s = F.regexp_replace(s, r"(?is)<script\b[^>]*>.*?</script\s*>", "")
     s = F.regexp_replace(s, r"(?is)<style\b[^>]*>.*?</style\s*>", "")
-    s = F.regexp_replace(s, r"(?s)<[^>]*>", "")
+    s = F.regexp_replace(s, r"(?s)</?[A-Za-z][^>]*>|<[!?][^>]*>", "")
     s = decode_entities(s)
     return collapse_ws(s)
 
 
 def decode_entities(s: Column) -> Column:
-    """Decode numeric entities, the common named ones, and ``&amp;`` last."""
-    out = _decode_numeric_entities(s)
-    for ent, ch in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode every character reference once: ``&amp;lt;`` becomes ``&lt;``."""
+    found = F.regexp_extract_all(s, F.lit(REFERENCE), F.lit(0))
+    parts = F.zip_with(F.split(s, REFERENCE, -1), found, lambda gap, ref: F.concat(gap, F.coalesce(_decoded(ref), F.lit(""))))
+    return F.when(s.contains("&"), F.array_join(parts, "")).otherwise(s)
 
 
 def alert_body_text(text: Column, html: Column) -> Column:

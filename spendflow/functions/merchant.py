@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # ``\d`` and ``\s`` Unicode-aware, so no-break spaces and non-ASCII digits count.
 CLEAN_STEPS = (
     (r"(?U)\d{4,}", ""),  # store and reference numbers of 4+ digits
-    (r"(?U)\s+[A-Z]{2}$", ""),  # a trailing two-letter province code
+    (r"(?U)\s+[A-Z]{2}\z", ""),  # a trailing two-letter province code
     (r"[^A-Z ]", ""),  # everything but A-Z and a plain space
     (r" +", " "),  # collapse space runs
 )

@@ -17,9 +17,14 @@ MONEY = "decimal(18,2)"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+def strip(text: Column) -> Column:
+    """Without Unicode white space (tabs and no-break spaces included) at the ends."""
+    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
+
+
 def parse_money(text: Column) -> Column:
     """Text to DECIMAL(18,2); empty, null or non-plain text (``1,234.50``, ``n/a``) gives NULL."""
-    t = F.trim(text)
+    t = strip(text)
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(MONEY))
 
 

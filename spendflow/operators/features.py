@@ -94,11 +94,16 @@ def _assign_blocks(rows: DataFrame, chunk_key: Column, block_rows: int, max_hot_
             .drop("_ck", "_nb", "_lo", "_hi"))
 
 
+def _square(c: Column) -> Column:
+    """Cents squared, exact for any amount that money holds."""
+    return (c.cast("decimal(19,0)") * c.cast("decimal(19,0)")).cast("decimal(38,0)")
+
+
 def _frame_sums(elems: Column) -> tuple[Column, Column, Column]:
     """(count, sum, sum of squares) of the ``c`` field of an array of structs, exact."""
     n = F.size(elems).cast("long")
     s = F.aggregate(elems, F.lit(0).cast("decimal(38,0)"), lambda acc, e: acc + e["c"])
-    ss = F.aggregate(elems, F.lit(0).cast("decimal(38,0)"), lambda acc, e: acc + e["c"] * e["c"])
+    ss = F.aggregate(elems, F.lit(0).cast("decimal(38,0)"), lambda acc, e: (acc + _square(e["c"])).cast("decimal(38,0)"))
     return n, s, ss
 
 
@@ -186,7 +191,7 @@ def compute_features(
         w = w_blk.rowsBetween(lo, hi)
         n_in = F.count("_c").over(w)
         s_in = F.coalesce(F.sum(F.col("_c").cast("decimal(38,0)")).over(w), F.lit(0).cast("decimal(38,0)"))
-        ss_in = F.coalesce(F.sum((F.col("_c") * F.col("_c")).cast("decimal(38,0)")).over(w),
+        ss_in = F.coalesce(F.sum(_square(F.col("_c"))).over(w),
                            F.lit(0).cast("decimal(38,0)"))
         rows = rows.withColumn(f"_{name}_nin", n_in).withColumn(f"_{name}_sin", s_in).withColumn(f"_{name}_ssin", ss_in)
         hsize = F.coalesce(F.size(F.col("_halo")), F.lit(0))

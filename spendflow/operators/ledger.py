@@ -41,7 +41,9 @@ def build_ledger(raw: DataFrame, rules: Sequence[tuple[int, str, str]]) -> DataF
 
 
 def category_counts(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("account_id", "category").agg(F.count(F.lit(1)).alias("n"))
+    """Transactions per account and category, largest count first."""
+    counts = ledger.groupBy("account_id", "category").agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.col("n").desc(), "account_id", "category")
 
 
 def recent_transactions(ledger: DataFrame, n: int = 5) -> DataFrame:

@@ -33,12 +33,9 @@ from spendflow.operators.merge import arrival_order
 DEFAULT_DIM = 64
 
 PROMPT_TEMPLATE = (
-    "You are a financial analyst.\n\n"
-    "Review the card transactions of {month} below. For each category give the monthly spend "
-    "against its budget and the over- or under-spend in percent, list flagged transactions with "
-    "the merchant and the reason, and say whether spend is inside the normal range given the "
-    "rolling mean and standard deviation. Finish with the total spend, the categories over "
-    "budget and one or two sentences of advice.\n\n"
+    "Card spending in {month}.\n\n"
+    "Name the categories that went over their budget and by how much, explain each flagged "
+    "purchase in a sentence, and suggest one thing to change next month. Use only the rows given.\n\n"
     "Transactions:\n{data_json}\n"
 )
 
@@ -164,16 +161,13 @@ def _block_knn(k: int):
     return run
 
 
-def all_nearest_neighbours(vectors: DataFrame, k: int = 20, block_rows: int = 4096, dims: int | None = None) -> DataFrame:
+def all_nearest_neighbours(vectors: DataFrame, k: int = 20, block_rows: int = 4096, dims: int = 64) -> DataFrame:
     """For every vector the ``k`` others with the smallest Euclidean distance (exact).
 
-    Rows with a NULL or wrongly sized vector take no part.  Equal distances rank
+    Rows with a NULL vector, or one of other than ``dims`` numbers, take no part.  Equal distances rank
     the smaller neighbour id first.
     """
     v = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
-    if dims is None:
-        first = v.filter(F.col("v").isNotNull()).select(F.size("v").alias("n")).limit(1).collect()
-        dims = first[0].n if first else 0
     v = v.filter(F.col("v").isNotNull() & (F.size("v") == dims)
                  & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x)))
     n = v.count()

@@ -153,7 +153,10 @@ def validate_replies(replies: DataFrame) -> DataFrame:
     text belongs (or text where a number belongs) is caught rather than coerced.
     """
     text = F.regexp_replace(F.col("reply_text"), r"^(?U)\s+|(?U)\s+$", "")
-    v = F.try_parse_json(text)
+    # The parser stops after the first value; only a single one also parses within a list and an object.
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"reply":'), text, F.lit("}"))).isNotNull())
+    v = F.when(alone, F.try_parse_json(text))
     cats = F.try_variant_get(v, "$.categories", "array<variant>")
 
     def good_category(e: Column) -> Column:

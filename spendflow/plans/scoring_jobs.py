@@ -95,13 +95,11 @@ def daily_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """
     out_dir = out_dir or job_dir(spark, "daily_scoring")
     budgets = inputs.budgets(spark, base_dir)
-    ledger_path = f"{out_dir}/ledger"
-    write_ledger(inputs.ledger(spark, base_dir), ledger_path)
-    history = spark.read.parquet(ledger_path)
+    history = inputs.ledger(spark, base_dir)
     incoming = master(spark, base_dir).checkpoint(eager=True)
     if incoming.isEmpty():
-        return score(history, budgets).select(*SCORED_COLUMNS)
-    m = overwrite_table(MG.merge_ledger(history, incoming), ledger_path)
+        return score(MG.merge_ledger(history, None), budgets).select(*SCORED_COLUMNS)
+    m = overwrite_table(MG.merge_ledger(history, incoming), f"{out_dir}/ledger")
     s = score(m, budgets).checkpoint(eager=True)
     write_table(s.select(*SCORED_COLUMNS), f"{out_dir}/scored")
     write_table(RP.new_anomalies(s), f"{out_dir}/new_anomalies")

@@ -105,35 +105,12 @@ SCHEMAS = {
 MAX_SETTINGS_ROWS = 10_000
 
 
-FACT_TABLES = ("statement_lines", "alert_messages", "anomaly_reviews", "summary_replies", "embeddings")
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``{base_dir}/{name}.parquet`` with its declared schema.
-
-    A fact table whose scan yields fewer splits than the cluster has cores (one
-    small file, one row group) is spread round-robin so the per-row parsing that
-    follows uses every core; large inputs already have enough splits and are
-    read as they are.
-    """
+    """Read ``{base_dir}/{name}.parquet`` with its declared schema."""
     path = os.path.join(base_dir, f"{name}.parquet")
     schema = SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(path)
-    if name in FACT_TABLES:
-        df = spread(df)
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition an input of fewer files than cores to the default parallelism.
-
-    Large inputs come as many files and are read as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
+    return reader.parquet(path)
 
 
 def read_statement_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
@@ -161,16 +138,10 @@ def collect_small(df: DataFrame, max_rows: int = MAX_SETTINGS_ROWS) -> list:
     return rows
 
 
-_SETTINGS_CACHE: dict = {}
-
-
 def settings(spark: SparkSession, base_dir: str, name: str):
-    """A settings table, loaded once per session and folder (they are small and fixed)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), name)
-    if key not in _SETTINGS_CACHE:
-        loader = {"category_rules": load_rules, "category_budgets": load_budgets, "spend_events": load_events}[name]
-        _SETTINGS_CACHE[key] = loader(read_table(spark, base_dir, name))
-    return _SETTINGS_CACHE[key]
+    """A settings table as it is now."""
+    loader = {"category_rules": load_rules, "category_budgets": load_budgets, "spend_events": load_events}[name]
+    return loader(read_table(spark, base_dir, name))
 
 
 def load_rules(rules: DataFrame) -> list[tuple[int, str, str]]:

@@ -17,19 +17,19 @@ def ledger(spark, rows):
 
 
 def seven_rows(spark, account=1):
-    amounts = ["-4.82", "-42.94", "-25.26", "-6.50", "-2.40", "-3.94", "-1.67"]
+    amounts = ["-10.00", "-20.00", "-30.00", "-40.00", "-50.00", "-10.00", "-10.00"]
     return [(account * 100 + i, account, dt.date(2023, 9, 1 + i), "SHOP", Decimal(a), "Food")
             for i, a in enumerate(amounts)]
 
 
 EXPECTED = [  # amount, cumulative, rolling_mean, rolling_std, z_score
-    ("-4.82", "-4.82", -4.82, 0.0, 0.0),
-    ("-42.94", "-47.76", -23.88, 26.95, -0.71),
-    ("-25.26", "-73.02", -24.34, 19.08, -0.05),
-    ("-6.50", "-79.52", -19.88, 17.95, 0.75),
-    ("-2.40", "-81.92", -16.38, 17.4, 0.8),
-    ("-3.94", "-85.86", -16.21, 17.55, 0.7),
-    ("-1.67", "-87.53", -7.95, 9.85, 0.64),
+    ("-10.00", "-10.00", -10.0, 0.0, 0.0),
+    ("-20.00", "-30.00", -15.0, 7.07, -0.71),
+    ("-30.00", "-60.00", -20.0, 10.0, -1.0),
+    ("-40.00", "-100.00", -25.0, 12.91, -1.16),
+    ("-50.00", "-150.00", -30.0, 15.81, -1.27),
+    ("-10.00", "-160.00", -30.0, 15.81, 1.27),
+    ("-10.00", "-170.00", -28.0, 17.89, 1.01),
 ]
 
 
@@ -42,8 +42,8 @@ def test_window_values_match_worked_example(spark, block_rows):
         assert r.amount == Decimal(amt)
         assert r.cumulative_category_spend == Decimal(cum)
         assert (r.rolling_mean, r.rolling_std, r.z_score) == (mean, std, z)
-        assert r.monthly_spend_category == Decimal("-87.53")
-        assert r.budget_utilization == 0.73
+        assert r.monthly_spend_category == Decimal("-170.00")
+        assert r.budget_utilization == 1.42
 
 
 def test_blocked_and_plain_agree_across_accounts(spark):

@@ -52,7 +52,7 @@ def test_csv_round_trip(spark, scratch):
 def test_month_chunk_files(spark, scratch):
     folder = os.path.join(scratch, "month_chunks")
     os.makedirs(folder)
-    for month, rows in {"2023-09": [{"date": "2023-09-01", "amount": -4.82}],
+    for month, rows in {"2023-09": [{"date": "2023-09-01", "amount": -7.25}],
                         "2023-10": [{"date": "2023-10-02", "amount": -1.0}, {"date": "2023-10-03", "amount": 2.5}]}.items():
         with open(os.path.join(folder, f"{month}.json"), "w") as f:
             json.dump(rows, f, indent=2)
