@@ -29,6 +29,8 @@ LEAST_WORDS, MOST_REPEATED = 50, 50
 MEASURES = {"chars_per_token": 0.15, "fallback_share": 0.0, "token_entropy": 0.1}
 #: Distance from the quartiles in interquartile ranges; and the byte-fallback share that is never rejected.
 RANGES, HARMLESS_FALLBACK = 4.0, 0.1
+#: Keys over which the documents of a language are dealt when they meet its band.
+SHARES = 64
 STATS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
          "chars_per_token double, fallback_share double, token_entropy double, script string")
 
@@ -108,12 +110,14 @@ def apply_rules(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in MEASURES]
     bands = stats.where("not base_failed").groupBy("group").agg(*quartiles)
+    bands = bands.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    stats = stats.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int"))
     inside = F.lit(True)
     for measure, part in MEASURES.items():
         low, middle, high = (F.col(f"{measure}_q")[i] for i in range(3))
         reach = F.greatest(RANGES * (high - low), part * middle)
         above = F.greatest(high + reach, F.lit(HARMLESS_FALLBACK)) if measure == "fallback_share" else high + reach
         inside = inside & F.col(measure).between(low - reach, above)
-    return stats.join(bands, "group", "left").select(
+    return stats.join(bands, ["group", "share"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", *MEASURES,
         F.when(F.col("base_failed"), False).otherwise(inside).alias("kept"))
