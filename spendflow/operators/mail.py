@@ -1,8 +1,9 @@
 """Bank alert mail to transactions: sender filter, body choice, extraction, keep-first master.
 
-The mail table may hold exact copies (same uid and landed_at); those collapse to
-one message first.  Extraction then keeps the first match of the alert pattern;
-mail that passes the sender filter but yields nothing is listed with a reason.
+Extraction keeps the first match of the alert pattern; mail that passes the
+sender filter but yields nothing is listed with a reason.  The mail table may
+hold exact copies (same uid and landed_at); they collapse once the long bodies
+have been read, so only short rows are shuffled.
 """
 
 from __future__ import annotations
@@ -19,46 +20,64 @@ from spendflow.operators.ledger import TXN_KEY, with_category, with_clean_mercha
 MESSAGE_KEY = ("uid", "landed_at")
 
 
-def distinct_messages(mail: DataFrame) -> DataFrame:
+def distinct_messages(rows: DataFrame) -> DataFrame:
     """One row per (uid, landed_at); rows sharing both are copies."""
-    return mail.dropDuplicates(list(MESSAGE_KEY))
+    return rows.dropDuplicates(list(MESSAGE_KEY))
 
 
 def bank_mail(mail: DataFrame, sender: str = M.DEFAULT_SENDER) -> DataFrame:
-    """Distinct messages from the bank, with ``body``: chosen, HTML converted, space collapsed."""
-    msgs = distinct_messages(mail).filter(M.sender_matches(F.col("sender"), sender))
-    return msgs.withColumn("body", M.alert_body_text(F.col("text"), F.col("html")))
+    """Messages from the bank, copies included, with ``body``: chosen, HTML converted, space collapsed.
+
+    Store the result when both the matched and the unmatched part are wanted;
+    the bodies are then converted once.
+    """
+    return mail.filter(M.sender_matches(F.col("sender"), sender)).select(
+        "uid", "landed_at", "account_id", "sent_at", "utc_offset_minutes",
+        M.alert_body_text(F.col("text"), F.col("html")).alias("body"))
 
 
 def html_bodies(mail: DataFrame) -> DataFrame:
     """Plain text of every non-empty HTML body."""
-    msgs = distinct_messages(mail).filter(F.length("html") > 0)
-    return msgs.select("uid", "landed_at", M.html_to_text(F.col("html")).alias("text_out"))
+    msgs = mail.filter(F.length("html") > 0)
+    return distinct_messages(msgs.select("uid", "landed_at", M.html_to_text(F.col("html")).alias("text_out")))
 
 
 def extract_alerts(mail: DataFrame, sender: str = M.DEFAULT_SENDER) -> DataFrame:
     """Matched alerts: uid, landed_at, account_id, local date, merchant (original case) and negated amount."""
-    b = bank_mail(mail, sender).filter(F.col("body").isNotNull() & M.alert_matches(F.col("body")))
-    return b.select(
+    return matched(bank_mail(mail, sender))
+
+
+def matched(bank: DataFrame) -> DataFrame:
+    """``extract_alerts`` for the rows of ``bank_mail``."""
+    return distinct_messages(bank.filter(M.alert_matches(F.col("body"))).select(
         "uid", "landed_at", "account_id",
         local_day(F.col("sent_at"), F.col("utc_offset_minutes")).alias("date"),
         M.alert_merchant(F.col("body")).alias("merchant"),
         M.alert_amount(F.col("body")).alias("amount"),
-    )
+    ))
 
 
 def unmatched_alerts(mail: DataFrame, sender: str = M.DEFAULT_SENDER) -> DataFrame:
     """Bank mail with no body or no pattern match, with the collapsed body."""
-    b = bank_mail(mail, sender)
+    return unmatched(bank_mail(mail, sender))
+
+
+def unmatched(bank: DataFrame) -> DataFrame:
+    """``unmatched_alerts`` for the rows of ``bank_mail``."""
     reason = F.when(F.col("body").isNull(), F.lit("no_body")).when(~M.alert_matches(F.col("body")), F.lit("no_match"))
-    return (b.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("uid", "landed_at", "account_id", "reason", "body"))
+    return distinct_messages(bank.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+                             .select("uid", "landed_at", "account_id", "reason", "body"))
 
 
 def alert_transactions(mail: DataFrame, rules: Sequence[tuple[int, str, str]],
                        sender: str = M.DEFAULT_SENDER) -> DataFrame:
     """Categorised alert transactions, one per matched message (no key dedup yet)."""
-    x = with_category(with_clean_merchant(extract_alerts(mail, sender)), rules)
+    return categorised(extract_alerts(mail, sender), rules)
+
+
+def categorised(alerts: DataFrame, rules: Sequence[tuple[int, str, str]]) -> DataFrame:
+    """Matched alerts with cleaned merchant and category."""
+    x = with_category(with_clean_merchant(alerts), rules)
     return x.select("account_id", "date", "merchant_clean", "amount", "category", "uid", "landed_at")
 
 

@@ -49,8 +49,9 @@ def master(spark: SparkSession, base_dir: str) -> DataFrame:
 def alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert mail to the mail master (first copy per key); unmatched mail to a quarantine."""
     out_dir = out_dir or job_dir(spark, "alert_ingest")
-    write_table(master(spark, base_dir), f"{out_dir}/mail_master")
-    write_table(MO.unmatched_alerts(mail(spark, base_dir)), f"{out_dir}/mail_quarantine")
+    bank = MO.bank_mail(mail(spark, base_dir)).checkpoint(eager=True)
+    write_table(MO.keep_first(MO.categorised(MO.matched(bank), inputs.rules(spark, base_dir))), f"{out_dir}/mail_master")
+    write_table(MO.unmatched(bank), f"{out_dir}/mail_quarantine")
     return spark.read.parquet(f"{out_dir}/mail_master").select(*MASTER_COLUMNS)
 
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 from spendflow.operators import mail as MO
 from spendflow.operators import merge as MG
 from spendflow.operators.ledger import TXN_KEY
+from spendflow.operators.mail_store import update_master
 
 HIST = "line_id long, account_id long, date date, merchant_clean string, amount decimal(18,2), category string"
 INC = ("account_id long, date date, merchant_clean string, amount decimal(18,2), category string, "
@@ -80,3 +81,26 @@ def test_anomaly_log_latest_wins_and_is_idempotent(spark):
     r = once.collect()
     assert len(r) == 1 and r[0].other_anomaly and not r[0].budget_anomaly
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_master_is_kept_between_runs(spark, scratch):
+    # Made-up alert mails for the test.
+    def message(uid, minute, text):
+        return (uid, 1, "alerts@northbank.example", T, 0, dt.datetime(2024, 5, 3, 12, minute), "s", text, None)
+
+    def run(*rows):
+        master = update_master(spark.createDataFrame(list(rows), MAIL), [(1, "CAFE", "Food")], f"{scratch}/master")
+        return sorted((r.uid, r.category, r.amount, r.source) for r in master.collect())
+
+    cafe = message("u2", 5, "purchase for $4.00 at CAFE ROYAL on your card.")
+    earlier_copy = message("u1", 1, "purchase for $4.00 at CAFE ROYAL on your card.")
+    shop = message("u3", 9, "purchase for $7.50 at SHOP on your card.")
+    notice = message("u4", 9, "Your statement is ready")
+
+    assert run(notice) == []
+    assert run(cafe) == [("u2", "Food", Decimal("-4.00"), "new")]
+    assert run(notice) == [("u2", "Food", Decimal("-4.00"), "new")]
+    both = [("u2", "Food", Decimal("-4.00"), "historical"), ("u3", "Other", Decimal("-7.50"), "new")]
+    assert run(earlier_copy, cafe, shop, shop, notice) == both
+    assert [r[3] for r in run(earlier_copy, cafe, shop)] == ["historical", "historical"]
+    assert [r.uid for r in spark.read.parquet(f"{scratch}/master/quarantine").collect()] == ["u4"]
