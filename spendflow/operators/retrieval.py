@@ -106,8 +106,7 @@ def retrieve_for_months(scored: DataFrame, k: int = 20, dim: int = DEFAULT_DIM)
     tdocs = tdocs.withColumn("_doc_id", F.sha2(F.concat_ws("|", "account_id", F.col("date").cast("string"),
                                                             F.coalesce("merchant_clean", F.lit("\u0000")),
                                                             F.col("amount").cast("string")), 256))
-    tvec = embed(tdocs, ["_doc_id"], "doc", dim)
-    tdocs = tdocs.join(tvec, "_doc_id")
+    tdocs = embed(tdocs, ["_doc_id", "account_id", "month", "doc"], "doc", dim)
     q = month_questions(tdocs.select("account_id", "month").distinct())
     qvec = embed(q, ["account_id", "month"], "question", dim).withColumnRenamed("embedding", "_qv")
     pairs = tdocs.join(qvec, ["account_id", "month"])
