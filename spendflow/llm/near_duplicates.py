@@ -14,8 +14,6 @@ compared by their whole bags, and the links that hold make up the classes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +28,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Bands of registers.  At a similarity of 0.8 two documents share no band once in 15,000 times.
 BANDS, BAND_REGISTERS = 24, 5
 REGISTERS = BANDS * BAND_REGISTERS
+#: Members of a bucket in one part, two of which are compared at once, and the matrix values that this takes at a time.
+PART_MEMBERS, CELL_VALUES = 256, 4_000_000
 #: An odd multiplier and its inverse modulo 2**64, for hashes of byte runs from running sums.
 STEP = 0x9E3779B97F4A7C15
 UNSTEP = pow(STEP, -1, 1 << 64)
@@ -180,32 +180,91 @@ def alike(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similarity("bag_a", "bag_b") >= least).select("a", "b")
 
 
+def joins(bags: list[bytes], names: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of similar ``bags`` that join all classes (``names``) which any similar pair joins.
+
+    Every pair is tested: shared elements are counted for all pairs at once, as a
+    product of 0/1 matrices over the elements that more than one bag has.
+    """
+    sizes = np.array([len(b) // 4 for b in bags])
+    owner = np.repeat(np.arange(len(bags)), sizes)
+    _, element, times = np.unique(np.frombuffer(b"".join(bags), "<u4"), return_inverse=True, return_counts=True)
+    common = times > 1
+    inside = common[element]
+    owner, element = owner[inside], (np.cumsum(common) - 1)[element[inside]]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    shared = np.zeros((len(bags), len(bags)))
+    width = max(CELL_VALUES // len(bags), 1)
+    for start in range(0, int(common.sum()), width):
+        at = slice(*np.searchsorted(element, (start, start + width)))
+        has = np.zeros((len(bags), int(element[at][-1]) - start + 1), dtype=np.float32)
+        has[owner[at], element[at] - start] = 1
+        shared += has @ has.T
+    close = shared / np.maximum(sizes[:, None] + sizes - shared, 1) >= least
+    names, found = names.copy(), []
+    for i, j in np.argwhere(np.triu(close & (names[:, None] != names))):
+        if names[i] != names[j]:
+            found.append((i, j))
+            names[names == names[j]] = names[i]
+    return found
+
+
+def unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that hold several classes, with their ``class`` and the ``size`` of the bucket.
+
+    Buckets of two are left out: their only pair has been compared.
+    """
+    placed = members.join(classes(found), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    mixed = (placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
+             .where("size > 2 and low < high").select("bucket", "size"))
+    return saved(placed.join(mixed, "bucket"), "unsettled")
+
+
+def crossing(members: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Links between the classes of each bucket of ``members``, from all its pairs.
+
+    A large bucket is dealt into parts, and every two parts meet in a cell of
+    their own, so no task holds more than two parts.
+    """
+    parts = F.ceil(F.col("size") / PART_MEMBERS)
+    dealt = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    cells = (dealt.select("bucket", "node", "class", "parts", "part", other.alias("other")).where("parts = 1 or part <> other")
+             .select("bucket", "node", "class", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+
+    def one(cell: pd.DataFrame) -> pd.DataFrame:
+        node = cell["node"].to_numpy()
+        at = np.array(joins(cell["bag"].tolist(), cell["class"].to_numpy(), least), dtype=np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": node[at[:, 0]], "b": node[at[:, 1]]})
+
+    return cells.join(bags, "node").groupBy("bucket", "low", "high").applyInPandas(one, "a long, b long")
+
+
 def links(docs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
-    """Links (``a``, ``b``) between nodes that join every near duplicate to its class.
+    """Links (``a``, ``b``) between nodes that join every two similar candidates to one class.
 
-    First every member of a bucket is compared with the leader.  Members that
-    end up in another class may still resemble each other; they meet again in
-    smaller buckets, made of two shared bands instead of one.
+    First every member of a bucket is compared with the leader.  Where a bucket
+    still holds several classes, its members are compared with the one that has
+    the most links, such as the original of many edited copies.  In the buckets
+    that remain mixed after that, all pairs are compared.
     """
-    members = led(rows.select("node", F.explode("bands").alias("bucket")))
-    members = saved(members.where("node <> leader").distinct(), "bucket-members")
-    pairs = members.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    first = rows.groupBy("node").agg(F.min("row").alias("row")).join(nodes, "node")
+    members = saved(led(rows.select("node", F.explode("bands").alias("bucket"))).distinct(), "bucket-members")
+    pairs = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    first = rows.groupBy("node").agg(F.min("row").alias("row")).join(members.select("node").distinct(), "node")
     texts = docs.select(F.monotonically_increasing_id().alias("row"), text_of().alias("text"))
     bags = saved(texts.join(first, "row").select("node", bag_of("text").alias("bag")), "bags")
     found = saved(alike(pairs, bags, least), "links")
 
-    named = classes(found)
-    of = lambda column: named.select(F.col("node").alias(column), F.col("class").alias(f"{column}_class"))
-    apart = (members.join(of("node"), "node", "left").join(of("leader"), "leader", "left")
-             .where(F.coalesce("node_class", "node") != F.coalesce("leader_class", "leader")).select("node", "bucket"))
-    bands = rows.join(first.select("row"), "row").select("node", F.explode("bands").alias("other"))
-    finer = apart.join(bands, "node").where("bucket <> other").select(
-        "node", F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")).distinct()
-    more = (led(finer).where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    mixed = unsettled(members, found)
+    ties = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("ties"))
+    hubs = (mixed.join(ties, "node").groupBy("bucket").agg(F.max(F.struct("ties", "node", "class")).alias("hub"))
+            .select("bucket", F.col("hub.node").alias("a"), F.col("hub.class").alias("hub_class")))
+    more = (mixed.join(hubs, "bucket").where(F.col("class") != F.col("hub_class")).select("a", F.col("node").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
-    return found.union(saved(alike(more, bags, least), "links"))
+    found = found.union(saved(alike(more, bags, least), "links"))
+    rest = unsettled(members, found)
+    return found.union(saved(crossing(rest, bags, least), "links"))
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
