@@ -11,17 +11,19 @@ import re
 from dataclasses import dataclass
 from html import unescape
 
-#: Elements whose content is no text of the page.
-HIDDEN = ("script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "textarea", "select", "title", "head")
+#: Elements whose content is no text of the page.  Raw ones hold no tags, and a browser reads them to the page's end if unclosed.
+RAW = ("script", "style", "iframe", "textarea", "title")
+HIDDEN = ("noscript", "template", "svg", "object", "canvas", "select")
 #: Elements that don't end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: A comment, a hidden element with its content, or any tag.  An unclosed one reaches to the end of the page.
+#: A comment or a raw element with its content, the start of a hidden element, or any tag.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{'|'.join(RAW)})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<({'|'.join(HIDDEN)})(?=[\s/>])[^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE)
+EDGES = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in HIDDEN}
 NAME = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
@@ -41,11 +43,25 @@ def names_of(tag: str, attributes: str) -> tuple[str, ...]:
     return (f"<{tag}>", *words)
 
 
+def hidden_ends(html: str, tag: str) -> dict[int, int]:
+    """Where the hidden elements ``tag`` end, by the end of their start tags; self-closed and unclosed ones are left out."""
+    unclosed: list[int] = []
+    ends = {}
+    for m in EDGES[tag].finditer(html):
+        if not m[1]:
+            if tag != "svg" or not m[0].endswith("/>"):  # only svg can close itself
+                unclosed.append(m.end())
+        elif unclosed:
+            ends[unclosed.pop()] = m.end()
+    return ends
+
+
 def blocks(html: str) -> list[Block]:
     """The leaf blocks of a page in order; those without text are left out."""
     found: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
+    ends: dict[str, dict[int, int]] = {}
     linked = links = at = 0
 
     def close_block() -> None:
@@ -57,31 +73,36 @@ def blocks(html: str) -> list[Block]:
             parts.clear()
         linked = 0
 
-    for m in TOKEN.finditer(html):
+    while m := TOKEN.search(html, at):
         if m.start() > at:
             parts.append(html[at:m.start()])
             linked += links and m.start() - at
         at = m.end()
-        if not m[3]:
+        if m[2]:
+            tag = m[2].lower()
+            if tag not in ends:
+                ends[tag] = hidden_ends(html, tag)
+            at = ends[tag].get(at, at)
+        if not m[4]:
             continue
-        tag = m[3].lower()
+        tag = m[4].lower()
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
             elif tag == "a":
-                links = 0 if m[2] else 1
+                links = 0 if m[3] else 1
             continue
         close_block()
         links = 0
-        if m[2]:
+        if m[3]:
             # The end of an element also ends those within it that were left open; a stray end tag is ignored.
             if any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag not in VOID and not m[4].endswith("/"):
+        elif tag not in VOID and tag != "head" and not m[5].endswith("/"):  # an open head would enclose the body
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == tag:
                 stack.pop()  # such elements end where the next one begins
-            stack.append((tag, names_of(tag, m[4])))
+            stack.append((tag, names_of(tag, m[5])))
     parts.append(html[at:])
     close_block()
     return found
