@@ -1,10 +1,10 @@
 """Secrets in text: strong patterns, and weak parts that only count together.
 
 An assignment to a password-like name, a cloud access key or a long hexadecimal
-run is reported wherever it stands.  A short password, an account identifier or
-a service address says little alone.  Such weak parts are reported when parts
-that complement each other stand close together: a secret beside an identifier
-or an endpoint.  The linking is an interval join of the parts on their position.
+run is reported wherever it stands.  A short password, a value that looks like
+a key, an account identifier or a service address says little alone.  Such weak
+parts are reported when parts that complement each other stand close together:
+a secret of any strength beside an identifier or an endpoint.  The linking is an interval join of the parts on their position.
 """
 
 from __future__ import annotations
@@ -18,7 +18,11 @@ from spendflow.llm.spans import TAGGED, located, matches, tagged, written
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}+"
 HEX = r"[0-9a-f]{16,}+"
-#: Weak parts: who logs in, and where.
+#: Weak parts: a value with letters and digits under a name that speaks of keys, or a long run of mixed characters under any
+#: name or none; who logs in, and where.
+KEY = (r"""(?i:key|secret|token|pass|pwd|credential)[A-Za-z0-9_-]*+["']?\x20*[:=]\x20*["']?"""
+       r"(?=[A-Za-z+/_.=-]*+[0-9])(?=[0-9+/_.=-]*+[A-Za-z])[A-Za-z0-9+/_.=-]{8,}+"
+       r"|(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9a-z+/_-]*+[A-Z])(?=[0-9A-Z+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}+")
 IDENTIFIER = r"""(?i:user(?:name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,}+"""
 ENDPOINT = r"""(?i:https?|jdbc:[a-z]{2,12}|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]++"""
 #: An assigned value has at least this many characters to count alone, and to count as a weak part.
@@ -38,23 +42,27 @@ def parts_of(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_of().alias("text"))
     found = texts.select(
         "*", matches(F.col("text"), ASSIGN).alias("m_assign"), matches(F.col("text"), ACCESS).alias("m_access"),
-        matches(F.col("text"), HEX).alias("m_hex"))
+        matches(F.col("text"), HEX).alias("m_hex"), matches(F.col("text"), KEY).alias("m_key"))
     placed = found.select(
         "doc_id", "row", "text",
         located(F.col("text"), F.col("m_assign"), ASSIGN).alias("assigned"),
         located(F.col("text"), F.col("m_access"), ACCESS).alias("access"),
-        located(F.col("text"), F.col("m_hex"), HEX).alias("hex"))
+        located(F.col("text"), F.col("m_hex"), HEX).alias("hex"),
+        located(F.col("text"), F.col("m_key"), KEY).alias("keys"))
     strong = F.filter("assigned", lambda s: value_length(s["value"]) >= STRONG_VALUE)
     short = F.filter("assigned", lambda s: value_length(s["value"]).between(WEAK_VALUE, STRONG_VALUE - 1))
-    none = F.array().cast(TAGGED)
-
-    def others(pattern: str, kind: str) -> Column:
-        return tagged(located(F.col("text"), matches(F.col("text"), pattern), pattern), kind, RANKS[kind])
-
-    # Identifiers and endpoints matter only beside a secret that is too short to count alone.
-    weak = F.when(F.size(short) > 0, F.concat(
-        tagged(short, "weak_secret", RANKS["weak_secret"]), others(IDENTIFIER, "weak_identifier"),
-        others(ENDPOINT, "weak_endpoint"))).otherwise(none)
+    has_secret = (F.size(strong) > 0) | (F.size(short) > 0) | (F.size("keys") > 0)
+
+    def others(pattern: str) -> Column:
+        # Identifiers and endpoints matter only beside a secret.
+        return F.when(has_secret, located(F.col("text"), matches(F.col("text"), pattern), pattern)).otherwise(F.slice("keys", 1, 0))
+
+    placed = placed.withColumns({"identifiers": others(IDENTIFIER), "endpoints": others(ENDPOINT)})
+    # A part of an address or of another secret is no key of its own.
+    taken = F.concat("assigned", "access", "endpoints")
+    keys = F.filter("keys", lambda k: ~F.exists(taken, lambda t: (t["start"] < k["end"]) & (k["start"] < t["end"])))
+    weak = F.concat(*[tagged(spans, kind, RANKS[kind]) for spans, kind in (
+        (F.concat(short, keys), "weak_secret"), (F.col("identifiers"), "weak_identifier"), (F.col("endpoints"), "weak_endpoint"))])
     return placed.select(
         "doc_id", "row",
         F.array_sort(F.concat(tagged(strong, "assign", 0), tagged(F.col("access"), "access", 1),
@@ -71,14 +79,15 @@ def linked(parts: DataFrame) -> DataFrame:
     parts in its own and the two neighbouring cells.
     """
     each = (parts.where(F.size("weak") > 0)
-            .select("row", F.explode(F.concat("weak", F.filter("base", lambda s: s["kind"] == "access"))).alias("span"))
+            .select("row", F.explode(F.concat("weak", F.filter("base", lambda s: s["kind"] != "hex"))).alias("span"))
             .withColumn("cell", F.floor(F.col("span.start") / SCOPE)))
-    secrets = each.where("span.kind = 'weak_secret'").select(
+    is_secret = F.col("span.kind").isin("weak_secret", "assign")
+    secrets = each.where(is_secret).select(
         "row", F.col("span").alias("secret"), F.explode(F.array(*[F.col("cell") + i for i in (-1, 0, 1)])).alias("cell"))
-    near = secrets.join(each.where("span.kind <> 'weak_secret'"), ["row", "cell"]).where(
+    near = secrets.join(each.where(~is_secret), ["row", "cell"]).where(
         F.abs(F.col("secret.start") - F.col("span.start")) <= SCOPE)
     return (near.select("row", F.explode(F.array("secret", "span")).alias("span"))
-            .where("span.kind <> 'access'").groupBy("row").agg(F.collect_set("span").alias("linked")))
+            .where("span.kind not in ('access', 'assign')").groupBy("row").agg(F.collect_set("span").alias("linked")))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
