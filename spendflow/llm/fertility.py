@@ -29,6 +29,8 @@ LEAST_WORDS, MOST_REPEATED = 50, 50
 MEASURES = {"chars_per_token": 0.15, "fallback_share": 0.0, "token_entropy": 0.1}
 #: Distance from the quartiles in interquartile ranges; and the byte-fallback share that is never rejected.
 RANGES, HARMLESS_FALLBACK = 4.0, 0.1
+#: Tokens in a stretch, about, over which entropy is taken.  Over a whole text it would fall with the text's length.
+STRETCH = 256
 #: Keys over which the documents of a language are dealt when they meet its band.
 SHARES = 64
 STATS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -63,12 +65,23 @@ def script(text: str) -> str:
     return names[int(np.bincount(kind, minlength=1).argmax())]
 
 
+def stretch_entropy(ids: np.ndarray) -> float:
+    """Entropy of the tokens as a share of the highest possible, averaged over equal stretches of the whole text."""
+    n = len(ids)
+    if n < 2:
+        return 1.0
+    stretches = max(round(n / STRETCH), 1)
+    stretch = np.arange(n) * stretches // n
+    sizes = np.bincount(stretch)
+    token, counts = np.unique(stretch * (int(ids.max()) + 1) + ids, return_counts=True)
+    repeats = np.bincount(token // (int(ids.max()) + 1), weights=counts * np.log2(counts))
+    return float(np.mean((np.log2(sizes) - repeats / sizes) / np.log2(sizes)))
+
+
 def token_measures(ids: np.ndarray, is_byte: np.ndarray, chars: int) -> tuple[float, float, float]:
-    """Characters to a token, share of byte tokens, and entropy of the tokens as a share of the highest possible."""
+    """Characters to a token, share of byte tokens, and ``stretch_entropy``."""
     n = len(ids)
-    counts = np.unique(ids, return_counts=True)[1]
-    entropy = float(np.log2(n) - (counts * np.log2(counts)).sum() / n) if n else 0.0
-    return chars / max(n, 1), float(is_byte[ids].mean()) if n else 0.0, entropy / np.log2(n) if n > 1 else 1.0
+    return chars / max(n, 1), float(is_byte[ids].mean()) if n else 0.0, stretch_entropy(ids)
 
 
 def measurer(vocabulary: str | None):
