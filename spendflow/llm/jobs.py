@@ -12,9 +12,12 @@ from spendflow.llm.packing import pack
 from spendflow.llm.page_text import main_text
 from spendflow.llm.personal_data import personal_data_report
 from spendflow.llm.secret_scan import secret_report
+from spendflow.llm.token_files import token_file_report, write_tokens
 from spendflow.llm.toxicity import score_toxicity
 from spendflow.llm.weak_quality import score_quality
 from spendflow.llm.web_archive import archive_round_trip
+from spendflow.llm.whitening import whiten
+from spendflow.sources.sinks import job_dir
 
 
 def linked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,3 +68,15 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def article_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every web page."""
     return main_text(read(spark, sf_dir, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which embeddings vary most."""
+    return whiten(read(spark, sf_dir, "embeddings"))
+
+
+def token_files(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The tokens of every document written to files, and a report read back from them."""
+    path = f"{out_dir or job_dir(spark, 'token-files')}/tokens"
+    write_tokens(read(spark, sf_dir, "documents"), path)
+    return token_file_report(spark, path)

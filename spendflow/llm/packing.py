@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spendflow.llm.common import chunks, saved, text_of
 from spendflow.llm.packing_plan import plan
-from spendflow.llm.tokens import encoding, vocabulary_dir
+from spendflow.llm.tokens import Encoder, vocabulary_dir
 
 #: Tokens in a sequence, and the id that ends a document.
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 0
@@ -41,12 +41,12 @@ def tokenised(docs: DataFrame, capacity: int, vocabulary: str | None) -> DataFra
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = encoding(vocabulary or vocabulary_dir())
+        encoder = Encoder(vocabulary or vocabulary_dir())
         for batch in batches:
             # A few rows at a time: their ids are gone before the next ones come.
             for a, b in chunks(batch["text"].tolist()):
                 rows = [(doc_id, *p) for doc_id, text in zip(batch["doc_id"][a:b], batch["text"][a:b], strict=True)
-                        for p in pieces_of(bpe.encode_to_numpy(text, allowed_special="all").tobytes() + end, capacity)]
+                        for p in pieces_of(encoder.ids(text).tobytes() + end, capacity)]
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     # The id travels as text: a null stays a null, and large ids keep every digit.
