@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendflow.functions.dates import parse_statement_date
-from spendflow.functions.numeric import MONEY, parse_money
+from spendflow.functions.numeric import MONEY, parse_money, strip
 
 HEADER_WORDS = ("Date", "Description", "Debit", "Credit")
 
@@ -35,7 +35,7 @@ def reject_reason() -> F.Column:
     d, m, de, cr = (F.col(c) for c in ("date", "merchant", "debit", "credit"))
     is_header = (d == HEADER_WORDS[0]) & (m == HEADER_WORDS[1]) & (de == HEADER_WORDS[2]) & (cr == HEADER_WORDS[3])
     return (F.when(F.coalesce(is_header, F.lit(False)), F.lit("header"))
-             .when(d.isNull() | (F.trim(d) == ""), F.lit("missing_date"))
+             .when(d.isNull() | (strip(d) == ""), F.lit("missing_date"))
              .otherwise(F.lit("bad_date")))
 
 
