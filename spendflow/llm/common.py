@@ -51,7 +51,8 @@ def chunks(texts: list[str], most: int = CHUNK_CHARS) -> Iterator[tuple[int, int
 def numbered_rows(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a column of row numbers, under a name it doesn't have yet."""
     name = "row"
-    while name in docs.columns:
+    taken = {c.lower() for c in docs.columns}  # Spark doesn't tell names apart by case
+    while name in taken:
         name += "_"
     return docs.withColumn(name, F.monotonically_increasing_id()), name
 

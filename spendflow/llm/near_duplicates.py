@@ -210,12 +210,14 @@ def joins(bags: list[bytes], names: np.ndarray, least: float) -> list[tuple[int,
     return found
 
 
-def unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
+def unsettled(members: DataFrame, named: DataFrame) -> DataFrame:
     """The ``members`` of buckets that hold several classes, with their ``class`` and the ``size`` of the bucket.
 
-    Buckets of two are left out: their only pair has been compared.
+    ``members`` has a row for each node with the list of its ``buckets``, ``named``
+    the classes of nodes with links.  Buckets of two are left out: their only pair has been compared.
     """
-    placed = members.join(classes(found), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    nodes = saved(members.join(named, "node", "left").select("node", "buckets", F.coalesce("class", "node").alias("class")), "classed")
+    placed = nodes.select("node", "class", F.explode("buckets").alias("bucket"))
     mixed = (placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
              .where("size > 2 and low < high").select("bucket", "size"))
     return saved(placed.join(mixed, "bucket"), "unsettled")
@@ -241,8 +243,21 @@ def crossing(members: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     return cells.join(bags, "node").groupBy("bucket", "low", "high").applyInPandas(one, "a long, b long")
 
 
-def links(docs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
-    """Links (``a``, ``b``) between nodes that join every two similar candidates to one class.
+def joined_classes(named: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes ``named`` after more ``links`` have joined some of them."""
+    if links.isEmpty():
+        return named
+    of = {k: named.select(F.col("node").alias(k), F.col("class").alias(f"class_{k}")) for k in "ab"}
+    ends = links.join(of["a"], "a", "left").join(of["b"], "b", "left").select(
+        *[F.coalesce(f"class_{k}", k).alias(k) for k in "ab"]).where("a <> b")
+    merged = classes(ends).select(F.col("node").alias("old"), F.col("class").alias("new"))
+    # A node without links so far is a class of its own.
+    nodes = named.union(merged.select("old", "old")).distinct()
+    return saved(nodes.join(merged, nodes["class"] == merged["old"], "left").select("node", F.coalesce("new", "class").alias("class")), "classes")
+
+
+def linked_classes(docs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """The ``class`` of every ``node`` with links, where every two similar candidates share one.
 
     First every member of a bucket is compared with the leader.  Where a bucket
     still holds several classes, its members are compared with the one that has
@@ -256,15 +271,17 @@ def links(docs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     bags = saved(texts.join(first, "row").select("node", bag_of("text").alias("bag")), "bags")
     found = saved(alike(pairs, bags, least), "links")
 
-    mixed = unsettled(members, found)
+    placed = saved(members.groupBy("node").agg(F.collect_list("bucket").alias("buckets")), "node-buckets")
+    named = classes(found)
+    mixed = unsettled(placed, named)
     ties = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("ties"))
     hubs = (mixed.join(ties, "node").groupBy("bucket").agg(F.max(F.struct("ties", "node", "class")).alias("hub"))
             .select("bucket", F.col("hub.node").alias("a"), F.col("hub.class").alias("hub_class")))
     more = (mixed.join(hubs, "bucket").where(F.col("class") != F.col("hub_class")).select("a", F.col("node").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
-    found = found.union(saved(alike(more, bags, least), "links"))
-    rest = unsettled(members, found)
-    return found.union(saved(crossing(rest, bags, least), "links"))
+    named = joined_classes(named, saved(alike(more, bags, least), "links"))
+    rest = unsettled(placed, named)
+    return joined_classes(named, saved(crossing(rest, bags, least), "links"))
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -277,7 +294,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     (null, empty or white space) resembles nothing and is kept.
     """
     rows = saved(signed(docs), "signatures")
-    named = classes(links(docs, rows, least))
+    named = linked_classes(docs, rows, least)
     worded = rows.where("bands is not null")
     nodes = worded.groupBy("node").agg(F.min("doc_id").alias("first")).join(named, "node", "left")
     nodes = nodes.withColumn("class", F.coalesce("class", "node"))

@@ -19,11 +19,14 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: What stands in a tag behind its name.  A quote counts only directly after an equals sign.
+ATTRIBUTES = r"(?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+"
 #: A comment or a raw element with its content, the start of a hidden element, or any tag.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{'|'.join(RAW)})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<({'|'.join(HIDDEN)})(?=[\s/>])[^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>",
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?P<raw>{'|'.join(RAW)})(?=[\s/>]){ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<({'|'.join(HIDDEN)})(?=[\s/>]){ATTRIBUTES}>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)({ATTRIBUTES})>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE)
-EDGES = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in HIDDEN}
+EDGES = {tag: re.compile(rf"<(/?){tag}(?=[\s/>]){ATTRIBUTES}>", re.IGNORECASE) for tag in HIDDEN}
 NAME = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")

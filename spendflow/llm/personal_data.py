@@ -25,7 +25,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: An address part of at most 255, leading zeros allowed.
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 #: Common first names and forms of address in English, French, German and Spanish.
 FIRST_NAMES = ("Anna", "Carlos", "Carmen", "Claire", "David", "Elena", "Emma", "Hans", "James", "Jean", "John", "José",

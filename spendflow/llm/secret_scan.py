@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendflow.llm.common import numbered_rows, saved, text_of
-from spendflow.llm.spans import TAGGED, located, matches, tagged, written
+from spendflow.llm.spans import TAGGED, blanked, located, matches, tagged, written
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}+"
@@ -122,15 +122,6 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     secrets = found.select(F.col("row").alias("secret row"), F.col("spans").alias("secret spans"))
     both = numbered.join(secrets, numbered[name] == secrets["secret row"], "left")
     text = F.col("text")
-
-    def hide(acc: Column, s: Column) -> Column:
-        start = F.greatest(s["start"] + 1, acc["at"])
-        hidden = F.greatest(s["end"] + 1 - start, F.lit(0))
-        return F.struct((start + hidden).alias("at"), F.concat(
-            acc["out"], F.substr(text, acc["at"], start - acc["at"]), F.repeat(F.lit("*"), hidden)).alias("out"))
-
-    masked = F.aggregate("secret spans", F.struct(F.lit(1).alias("at"), F.lit("").alias("out")), hide,
-                         lambda acc: F.concat(acc["out"], F.substr(text, acc["at"])))
     return both.select(*[
-        F.when(F.col("secret row").isNull(), text).otherwise(masked).alias("text") if c == "text" else F.col(f"`{c}`")
+        F.when(F.col("secret row").isNull(), text).otherwise(blanked(text, F.col("secret spans"))).alias("text") if c == "text" else F.col(f"`{c}`")
         for c in docs.columns])

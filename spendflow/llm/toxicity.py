@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,17 +25,34 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 #: Hashed features of words.
 BUCKETS = 1 << 18
-#: Words longer than this are read by their first letters alone; bounds the work on endless runs of letters.
+#: Scripts that put no space between words, and the letters of a piece of such a clause.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+UNSPACED_PIECES = (2, 3)
+#: Longer runs of letters are read as overlapping pieces of this length; bounds the memory for endless runs.
 LONGEST_WORD = 40
+#: Log-odds below which a sentence is harmless.  Only the worst such sentence counts, however many a text has.
+HARMLESS = -2.0
 #: Labelled documents used for training, and the longest text among them: bounds what the driver holds.
 TRAINING_ROWS, TRAINING_CHARS = 5000, 6000
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.7
 
 
+def words_in(sentence: str) -> set[str]:
+    """The distinct words of a sentence; runs of letters without spaces and endless ones give overlapping pieces."""
+    words = set(WORD.findall(sentence))
+    for run in [w for w in words if len(w) > LONGEST_WORD or UNSPACED.search(w)]:
+        words.discard(run)
+        if UNSPACED.search(run):
+            words.update(run[i:i + n] for n in UNSPACED_PIECES for i in range(max(len(run) - n, 0) + 1))
+        else:
+            words.update(run[i:i + LONGEST_WORD] for i in range(0, len(run) - LONGEST_WORD // 2, LONGEST_WORD // 2))
+    return words
+
+
 def word_features(word: str) -> list[int]:
     """Hashed features of a word: itself, and its beginnings, which inflected and compound forms share."""
-    parts = {f"{word[:LONGEST_WORD]} ", *(word[:n] for n in (4, 5, 6) if len(word) >= n)}
+    parts = {f"{word} ", *(word[:n] for n in (4, 5, 6) if len(word) >= n)}
     return [zlib.crc32(p.encode()) % BUCKETS for p in parts]
 
 
@@ -57,18 +75,21 @@ class SentenceModel:
         if len(lower) != len(text):  # a few letters grow in lower case; positions must not move
             lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
         for m in SENTENCE.finditer(lower):
-            words = set(WORD.findall(m[0]))
+            words = words_in(m[0])
             if words:
                 yield m.start(), m.end(), self.bias + sum([known[w] if w in known else word(w) for w in words])
 
     def score(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
-        """Noisy-or over the sentences, and those that are likelier toxic than not."""
-        harmless, found = 0.0, []
+        """Noisy-or over the sentences that may do harm, and those that are likelier toxic than not."""
+        harmless, worst, found = 0.0, -np.inf, []
         for start, end, odds in self.sentences(text):
+            if odds < HARMLESS:
+                worst = max(worst, odds)
+                continue
             harmless -= np.log1p(np.exp(min(odds, 30.0)))
             if odds > 0:
                 found.append((start, end, float(1 / (1 + np.exp(-odds)))))
-        return float(-np.expm1(harmless)), found
+        return float(-np.expm1(harmless - np.log1p(np.exp(worst)))), found
 
 
 def telling(feature: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -88,16 +109,22 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 0
     """
     if len(set(toxic.tolist())) < 2:
         return SentenceModel(np.zeros(BUCKETS), -20.0)
-    features: dict[str, list[int]] = {}
-    ids, lengths, owner = [], [], []
+    features: dict[str, array] = {}
+    # Compact arrays: the sample has millions of features.
+    flat, lengths, owner = array("i"), array("i"), array("i")
     for i, text in enumerate(texts):
         for m in SENTENCE.finditer(text.lower()):
-            own = [f for w in set(WORD.findall(m[0])) for f in features.setdefault(w, word_features(w))]
-            if own:
-                ids.extend(own)
-                lengths.append(len(own))
+            before = len(flat)
+            for word in words_in(m[0]):
+                if word not in features:
+                    features[word] = array("i", word_features(word))
+                flat.extend(features[word])
+            if len(flat) > before:
+                lengths.append(len(flat) - before)
                 owner.append(i)
-    flat, sentence, owner_of = np.array(ids), np.repeat(np.arange(len(owner)), lengths), np.array(owner)
+    features.clear()
+    flat, owner_of = np.frombuffer(flat, dtype=np.int32), np.frombuffer(owner, dtype=np.int32)
+    sentence = np.repeat(np.arange(len(owner), dtype=np.int32), np.frombuffer(lengths, dtype=np.int32))
     kept = telling(flat, owner_of[sentence], toxic)[flat]
     used, flat = np.unique(flat[kept], return_inverse=True)
     sentence = sentence[kept]
