@@ -93,12 +93,18 @@ class SentenceModel:
 
 
 def telling(feature: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Features that stand in clearly more toxic documents than chance explains; they alone can carry blame."""
-    pairs = np.unique(feature.astype(np.int64) * len(toxic) + doc)
-    at, hit = pairs // len(toxic), toxic[pairs % len(toxic)] == 1
-    n = np.bincount(at, minlength=BUCKETS)
+    """Features that stand in clearly more toxic documents than chance explains; they alone can carry blame.
+
+    ``doc`` is the document of each ``feature``, in rising order.
+    """
+    n, hits = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    edges = np.searchsorted(doc, np.arange(len(toxic) + 1))
+    for a, b, label in zip(edges[:-1], edges[1:], toxic, strict=True):
+        own = np.unique(feature[a:b])
+        n[own] += 1
+        hits[own] += label == 1
     expected = n * toxic.mean()
-    surplus = np.bincount(at, hit, BUCKETS) - expected
+    surplus = hits - expected
     return (n >= 2) & (surplus > 3 * np.sqrt(expected * (1 - toxic.mean()) + 0.1))
 
 
