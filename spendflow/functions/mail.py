@@ -22,6 +22,14 @@ NAMED = json.dumps({name: chars for name, chars in html5.items() if name.endswit
 REFERENCE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 
 
+#: What stands in a tag behind its name.  A quoted value may hold a ``>``; quotes elsewhere mean nothing.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+#: Comments, scripts and styles with their content, and tags, whichever begins first.  An unclosed script or style ends with the text.
+MARKUP = (r"(?is)<!--(?:-?>|.*?--!?>)"
+          rf"|<(script|style)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|\z)"
+          rf"|</?[a-z]{ATTRIBUTES}>|<[!?][^>]*>")
+
+
 def sender_matches(sender: Column, address: str = DEFAULT_SENDER) -> Column:
     """Sender header contains the bank address, ignoring case (bare or ``Name <ADDRESS>``)."""
     return F.lower(sender).contains(address.lower())
@@ -57,12 +65,7 @@ def html_to_text(html: Column) -> Column:
     Tags vanish with no separator, so ``<b>A</b>B`` reads ``AB``, as a plain
     text extraction of the document does.
     """
-    s = F.regexp_replace(html, r"(?s)<!--.*?-->", "")
-    s = F.regexp_replace(s, r"(?is)<script\b[^>]*>.*?</script\s*>", "")
-    s = F.regexp_replace(s, r"(?is)<style\b[^>]*>.*?</style\s*>", "")
-    s = F.regexp_replace(s, r"(?s)</?[A-Za-z][^>]*>|<[!?][^>]*>", "")
-    s = decode_entities(s)
-    return collapse_ws(s)
+    return collapse_ws(decode_entities(F.regexp_replace(html, MARKUP, "")))
 
 
 def decode_entities(s: Column) -> Column:

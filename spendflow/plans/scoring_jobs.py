@@ -9,10 +9,12 @@ from pyspark.sql.utils import AnalysisException
 from spendflow.operators import anomalies as A
 from spendflow.operators import evaluation as EV
 from spendflow.operators import features as FE
+from spendflow.operators import late_files as LF
 from spendflow.operators import mail as MO
 from spendflow.operators import merge as MG
 from spendflow.operators import reports as RP
-from spendflow.operators.ledger import NEW, TXN_KEY
+from spendflow.operators.ingest import with_parsed
+from spendflow.operators.ledger import NEW, TXN_KEY, with_category, with_clean_merchant
 from spendflow.plans import inputs
 from spendflow.plans.ledger_jobs import write_ledger
 from spendflow.sources.sinks import job_dir, overwrite_table, write_table
@@ -166,3 +168,18 @@ def anomaly_log(spark: SparkSession, base_dir: str, log_path: str | None = None)
         log = None
     out = overwrite_table(MG.update_log(log, new, LOG_KEY), log_path)
     return out.select(*LOG_COLUMNS)
+
+
+def late_statement_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Statement files that landed late, and how many scored transactions they change.
+
+    The changed transactions are written to ``changed_transactions`` under ``out_dir``, with old and new values.
+    """
+    out_dir = out_dir or job_dir(spark, "late_statement_files")
+    dated = with_parsed(inputs.lines(spark, base_dir)).filter(F.col("_date").isNotNull()).withColumn("date", F.col("_date"))
+    lines = with_category(with_clean_merchant(dated), inputs.rules(spark, base_dir)).withColumn("month", F.trunc("date", "MM"))
+    landings = LF.file_landings(lines).checkpoint(eager=True)
+    transactions = LF.first_landings(lines, landings, master(spark, base_dir)).checkpoint(eager=True)
+    effects = LF.late_effects(landings, transactions, inputs.budgets(spark, base_dir)).checkpoint(eager=True)
+    write_table(LF.changed_transactions(effects, transactions), f"{out_dir}/changed_transactions")
+    return LF.late_file_report(effects)

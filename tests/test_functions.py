@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendflow.functions import dates, mail, merchant, numeric
@@ -76,6 +77,13 @@ def test_html_to_text(spark):
     assert col_values(spark, ["a &amp;lt; b"], mail.decode_entities)[0] == "a &lt; b"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p title='a>b'>x", "x"), ("<p class=it's>x</p> y", "x y"), ("<script>var a = '<!--';</script>x<!-- note -->y", "xy"),
+    ("x<style>p {}", "x"), ("<!-->x<!--->y<!-- note --!>z", "xyz"), ("a < b <b data-x=\"1>2\" c=d>c</b>", "a < b c")])
+def test_markup_is_read_from_left_to_right(spark, html, text):
+    assert col_values(spark, [html], mail.html_to_text) == [text]
+
+
 def test_body_choice(spark):
     df = spark.createDataFrame([("", "<p>purchase for $1.00 at A.</p>"), (None, None), ("", ""), ("plain", "<p>x</p>")],
                                "text string, html string")
