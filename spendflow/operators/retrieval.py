@@ -1,4 +1,4 @@
-"""Retrieval documents, hashed text vectors, exact nearest neighbours and prompt context.
+"""Retrieval documents, hashed text vectors, month retrieval and prompt context.
 
 * Documents: one JSON text per account-month (its transactions in arrival order)
   and one per transaction.
@@ -8,27 +8,22 @@
   account-month's transaction documents only, so every document meets exactly
   one question, and the top-k per question is a row-number limit that Spark
   applies per partition before the shuffle.
-* All-vector exact k-NN: vectors are hashed into blocks of bounded size; every
-  pair of blocks is one task that computes its distances with NumPy and keeps
-  only the k best per query; a final per-query top-k merges the block winners.
+* Prompts: besides the retrieved documents they hold the month's total of every
+  category and every flagged transaction, so what they ask for can be answered.
 """
 
 from __future__ import annotations
 
-import sys
-import math
+import re
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendflow.functions.dates import month_key, month_name
-from spendflow.operators.forecast import python_partitions
 from spendflow.operators.merge import arrival_order
+from spendflow.operators.summaries import FLAG_NAMES
 
 DEFAULT_DIM = 64
 
@@ -36,7 +31,9 @@ PROMPT_TEMPLATE = (
     "Card spending in {month}.\n\n"
     "Name the categories that went over their budget and by how much, explain each flagged "
     "purchase in a sentence, and suggest one thing to change next month. Use only the rows given.\n\n"
-    "Transactions:\n{data_json}\n"
+    "Categories of the month:\n{categories_json}\n\n"
+    "Flagged purchases:\n{flagged_json}\n\n"
+    "Transactions closest to the question:\n{data_json}\n"
 )
 
 
@@ -116,75 +113,39 @@ def retrieve_for_months(scored: DataFrame, k: int = 20, dim: int = DEFAULT_DIM)
             .select("account_id", "month", F.col("rank").cast("int"), "doc", "distance"))
 
 
-def prompt_context(hits: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
-    """Per account-month: the retrieved documents in rank order as a JSON list, and the filled prompt."""
-    g = hits.groupBy("account_id", "month").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "doc"))).alias("_h"))
-    ctx = F.to_json(F.transform("_h", lambda h: h["doc"]))
-    first = F.to_date(F.concat(F.col("month"), F.lit("-01")))
-    pre, rest = template.split("{month}", 1)
-    mid, post = rest.split("{data_json}", 1)
-    prompt = F.concat(F.lit(pre), month_name(first), F.lit(mid), F.col("context"), F.lit(post))
-    return (g.select("account_id", "month", F.size("_h").cast("long").alias("n_docs"), ctx.alias("context"))
-            .withColumn("prompt", prompt))
+def flagged_rows(scored: DataFrame) -> DataFrame:
+    """Every flagged transaction of an account and month with its reasons, as one JSON list in arrival order."""
+    reasons = F.array_compact(F.array(*[F.when(F.col(n), F.lit(n)) for n in FLAG_NAMES]))
+    row = F.struct(F.date_format("date", "yyyy-MM-dd").alias("date"), "merchant_clean", "amount", "category",
+                   reasons.alias("reasons"))
+    return (scored.filter("any_anomaly").groupBy("account_id", month_key(F.col("date")).alias("month"))
+            .agg(F.array_sort(F.collect_list(F.struct(arrival_order().alias("o"), row.alias("t")))).alias("_r"))
+            .select("account_id", "month", F.size("_r").cast("long").alias("n_flagged"),
+                    F.to_json(F.transform("_r", lambda r: r["t"]), {"ignoreNullFields": "false"}).alias("flagged")))
 
 
-def _block_knn(k: int):
-    """Per (query block, candidate block): every candidate within each query's k-th distance.
+def prompt_context(hits: DataFrame, summaries: DataFrame, scored: DataFrame,
+                   template: str = PROMPT_TEMPLATE) -> DataFrame:
+    """Per account and month: the retrieved documents in rank order as a JSON list, and the filled prompt.
 
-    Candidates tied with the k-th distance are all kept, so the final ranking
-    can break ties by neighbour id exactly.
-    """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_role"] == 0]
-        c = pdf[pdf["_role"] == 1]
-        empty = pd.DataFrame({"vec_id": pd.Series([], dtype="int64"), "neighbour_id": pd.Series([], dtype="int64"),
-                              "distance": pd.Series([], dtype="float64")})
-        if q.empty or c.empty:
-            return empty
-        qv = np.vstack(q["v"].to_numpy()).astype(float)
-        cv = np.vstack(c["v"].to_numpy()).astype(float)
-        qid = q["vec_id"].to_numpy()
-        cid = c["vec_id"].to_numpy()
-        d2 = (qv * qv).sum(1)[:, None] + (cv * cv).sum(1)[None, :] - 2.0 * (qv @ cv.T)
-        d2 = np.maximum(d2, 0.0)
-        d2[qid[:, None] == cid[None, :]] = np.inf
-        kk = min(k, cv.shape[0])
-        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
-        margin = 1e-9 * (1.0 + kth) + 1e-9 * (qv * qv).sum(1)
-        qi, ci = np.nonzero((d2 <= (kth + margin)[:, None]) & np.isfinite(d2))
-        if len(qi) == 0:
-            return empty
-        exact = np.sqrt(((qv[qi] - cv[ci]) ** 2).sum(1))
-        return pd.DataFrame({"vec_id": qid[qi], "neighbour_id": cid[ci], "distance": exact})
-    return run
-
-
-def all_nearest_neighbours(vectors: DataFrame, k: int = 20, block_rows: int = 4096, dims: int = 64) -> DataFrame:
-    """For every vector the ``k`` others with the smallest Euclidean distance (exact).
-
-    Rows with a NULL vector, or one of other than ``dims`` numbers, take no part.  Equal distances rank
-    the smaller neighbour id first.
+    The template's ``{categories_json}`` becomes the month's summary of every category (spend, budget,
+    per cent over it) and ``{flagged_json}`` every flagged transaction, retrieved or not.
     """
-    v = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
-    v = v.filter(F.col("v").isNotNull() & (F.size("v") == dims)
-                 & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x)))
-    n = v.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    v = v.withColumn("_blk", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    as_query = v.select("vec_id", "v", F.col("_blk").alias("_qb"), other.alias("_cb"), F.lit(0).alias("_role"))
-    as_cand = v.select("vec_id", "v", other.alias("_qb"), F.col("_blk").alias("_cb"), F.lit(1).alias("_role"))
-    pairs = as_query.unionByName(as_cand)
-    ship_by_value()
-    pairs = pairs.repartition(python_partitions(pairs.sparkSession), "_qb", "_cb")
-    best = pairs.groupBy("_qb", "_cb").applyInPandas(
-        _block_knn(k), schema="vec_id long, neighbour_id long, distance double")
-    w = Window.partitionBy("vec_id").orderBy("distance", "neighbour_id")
-    return (best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("vec_id", F.col("rank").cast("int"), "neighbour_id", "distance"))
-
-
-def ship_by_value() -> None:
-    """Send this module's worker code with the task, so executors need not have the package installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    context = hits.groupBy("account_id", "month").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "doc"))).alias("_h")).select(
+        "account_id", "month", F.size("_h").cast("long").alias("n_docs"),
+        F.to_json(F.transform("_h", lambda h: h["doc"])).alias("context"))
+    categories = F.transform("categories", lambda c: F.struct(
+        c["category"].alias("category"), c["monthly_spend"].alias("monthly_spend"), c["budget"].alias("budget"),
+        c["overspend_percent"].alias("overspend_percent")))
+    totals = summaries.select("account_id", "month", F.to_json(categories).alias("categories"))
+    months = (context.join(totals, ["account_id", "month"], "left")
+              .join(flagged_rows(scored), ["account_id", "month"], "left")
+              .withColumn("categories", F.coalesce("categories", F.lit("[]")))
+              .withColumn("flagged", F.coalesce("flagged", F.lit("[]")))
+              .withColumn("n_flagged", F.coalesce("n_flagged", F.lit(0).cast("long"))))
+    values = {"{month}": month_name(F.to_date(F.concat("month", F.lit("-01")))), "{categories_json}": F.col("categories"),
+              "{flagged_json}": F.col("flagged"), "{data_json}": F.col("context")}
+    pieces = re.split("(" + "|".join(map(re.escape, values)) + ")", template)
+    prompt = F.concat(*[values[p] if p in values else F.lit(p) for p in pieces])
+    return months.select("account_id", "month", "n_docs", "n_flagged", "context", prompt.alias("prompt"))

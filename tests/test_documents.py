@@ -104,3 +104,24 @@ def test_month_retrieval_top_docs_equal_numpy_ranking(spark, scored):
     mine = sorted((h.distance, h.doc) for h in hits.filter(
         (F.col("account_id") == key.account_id) & (F.col("month") == key.month)).collect())
     assert [d for d, _ in mine] == pytest.approx([d for d, _ in dist[:len(mine)]])
+
+
+def test_prompts_hold_the_whole_month(spark, root, scored):
+    budgets = inputs.budgets(spark, os.path.join(root, "sf0.001"))
+    summaries = SM.monthly_summaries(scored, budgets)
+    prompts = RT.prompt_context(RT.retrieve_for_months(scored, k=2), summaries, scored)
+    found = {(r.account_id, r.month): r for r in prompts.collect()}
+    flagged = {}
+    for r in scored.filter("any_anomaly").collect():
+        flagged.setdefault((r.account_id, f"{r.date:%Y-%m}"), []).append((f"{r.date}", float(r.amount)))
+    assert max(map(len, flagged.values())) > 2  # more than were retrieved
+    for s in summaries.collect():
+        prompt, key = found[(s.account_id, s.month)], (s.account_id, s.month)
+        lines = prompt.prompt.split("\n")
+        categories = json.loads(lines[lines.index("Categories of the month:") + 1])
+        assert [(c["category"], c["overspend_percent"]) for c in categories] == \
+            [(c.category, c.overspend_percent) for c in s.categories]
+        purchases = json.loads(lines[lines.index("Flagged purchases:") + 1])
+        assert sorted((p["date"], p["amount"]) for p in purchases) == sorted(flagged.get(key, []))
+        assert all(p["reasons"] for p in purchases) and prompt.n_flagged == len(purchases)
+        assert prompt.context in prompt.prompt

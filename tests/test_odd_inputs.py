@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendflow.functions import dates, mail, merchant, numeric
-from spendflow.operators import chunks, features, ledger, merge, retrieval, summaries
+from spendflow.operators import chunks, features, ledger, merge, neighbours, summaries
 
 LEDGER = "line_id long, account_id long, date date, merchant_clean string, amount decimal(18,2), category string"
 
@@ -43,7 +43,7 @@ def test_white_space_and_line_ends(spark):
 
 def test_wrongly_sized_vectors_take_no_part(spark):
     rows = [(0, [1.0, 2.0]), (1, [0.0] * 4), (2, [1.0] * 4), (3, None)]
-    found = retrieval.all_nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), k=5, dims=4)
+    found = neighbours.all_nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), k=5, dims=4)
     assert sorted((r.vec_id, r.neighbour_id, r.distance) for r in found.collect()) == [(1, 2, 2.0), (2, 1, 2.0)]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendflow.operators import forecast as FC
 from spendflow.operators import ledger as L
-from spendflow.operators import retrieval as RT
+from spendflow.operators.neighbours import all_nearest_neighbours
 from spendflow.operators import series as S
 from spendflow.operators import summaries as SM
 
@@ -81,7 +81,7 @@ def test_exact_neighbours_match_brute_force(spark):
     rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(vecs)]
     rows += [(100, None, 0), (101, [1.0, 2.0], 0)]  # made-up broken rows: no vector, wrong size
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
-    got = RT.all_nearest_neighbours(df, k=5, block_rows=16, dims=8).collect()
+    got = all_nearest_neighbours(df, k=5, block_rows=16, dims=8).collect()
     f32 = vecs.astype(np.float32).astype(float)
     expect = {}
     for i in range(len(f32)):
