@@ -16,13 +16,14 @@ How it scales
 -------------
 Ordered windows over (account, category) put a whole group into one task, and one
 account may hold a large share of all rows.  Groups larger than ``block_rows`` are
-therefore cut into ordered blocks (by date for date order, by line-id range for
-arrival order); everything else is one block per group.  A small block table then
+therefore cut into ordered blocks of similar size, which are ranges of the whole order
+key; everything else is one block per group.  A small block table then
 carries what a block needs from the blocks before it: the running-sum offset of
 each month and the last few rows of the category (the "halo" that the first rows
 of a block need for their rolling frame).  Month and group totals are computed from
-per-block partial sums, never by a window over a hot month.  The big rows are
-shuffled once, on the block key; the windows reuse that partitioning.
+per-block partial sums, never by a window over a hot month.  Rows are shuffled once,
+on the block key, and the windows reuse that partitioning; only rows of cut groups
+are shuffled once more, to cut them.
 
 The list of oversized groups is bounded by ``rows / block_rows``; it is counted
 before it is broadcast and falls back to a shuffle join beyond ``max_hot_groups``.
@@ -30,12 +31,12 @@ before it is broadcast and falls back to a shuffle join beyond ``max_hot_groups`
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendflow.functions.numeric import MONEY, from_cents, round_ratio
 
@@ -60,38 +61,27 @@ def budget_lookup(budgets: Mapping[str, Decimal], category: Column) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*entries), category), F.lit(0).cast(MONEY))
 
 
-def _assign_blocks(rows: DataFrame, chunk_key: Column, block_rows: int, max_hot_groups: int) -> DataFrame:
-    """Add ``_blk``: 0 for ordinary groups; ordered sub-blocks for groups over ``block_rows``.
+def _assign_blocks(rows: DataFrame, order: Sequence[str], block_rows: int, max_hot_groups: int) -> DataFrame:
+    """Add ``_blk``: 0 for ordinary groups; ordered blocks of about ``block_rows`` rows for larger groups.
 
-    ``chunk_key`` must be non-decreasing along the group's order; NULL means
-    "after every non-NULL key" (incoming rows after the statement history).
+    Blocks are ranges of the whole order key, so a busy day is cut like any other stretch.
+    They are stored at once: Spark draws the limits from a sample, and all readers must see the same.
     """
-    rows = rows.withColumn("_ck", chunk_key)
-    stats = (rows.groupBy(*GROUP)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_ck").alias("_lo"), F.max("_ck").alias("_hi"))
-             .filter(F.col("_n") > block_rows)
-             .select(*GROUP, F.ceil(F.col("_n") / F.lit(block_rows)).cast("long").alias("_nb"), "_lo", "_hi"))
-    hot = stats.limit(max_hot_groups + 1).collect()
-    spark = rows.sparkSession
-    if not hot:
-        return rows.withColumn("_blk", F.lit(0).cast("long")).withColumn("_split", F.lit(False)).drop("_ck")
-    if len(hot) <= max_hot_groups:
-        schema = T.StructType([
-            T.StructField("account_id", T.LongType()), T.StructField("category", T.StringType()),
-            T.StructField("_nb", T.LongType()), T.StructField("_lo", T.LongType()), T.StructField("_hi", T.LongType()),
-        ])
-        hot_df = F.broadcast(spark.createDataFrame([tuple(r) for r in hot], schema))
-    else:
-        hot_df = stats
-    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    inner = F.floor((F.col("_ck") - F.col("_lo")).cast("double") * F.col("_nb").cast("double") / span)
-    blk = (F.when(F.col("_nb").isNull(), F.lit(0))
-            .when(F.col("_ck").isNull(), F.col("_nb"))
-            .otherwise(F.least(inner, F.col("_nb") - 1))).cast("long")
-    return (rows.join(hot_df, list(GROUP), "left")
-            .withColumn("_blk", blk)
-            .withColumn("_split", F.col("_nb").isNotNull())
-            .drop("_ck", "_nb", "_lo", "_hi"))
+    large = (rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > block_rows)
+             .checkpoint(eager=True))
+    groups, total = large.agg(F.count(F.lit(1)), F.sum("_n")).first()
+    if not groups:
+        return rows.withColumn("_blk", F.lit(0).cast("long")).withColumn("_split", F.lit(False))
+    keys = large.select(*GROUP)
+    if groups <= max_hot_groups:
+        keys = F.broadcast(keys)
+    split = (rows.join(keys, list(GROUP), "left_semi")
+             .repartitionByRange(math.ceil(total / block_rows), *GROUP, *order)
+             .withColumn("_blk", F.spark_partition_id().cast("long")).withColumn("_split", F.lit(True))
+             .checkpoint(eager=True))
+    whole = (rows.join(keys, list(GROUP), "left_anti")
+             .withColumn("_blk", F.lit(0).cast("long")).withColumn("_split", F.lit(False)))
+    return whole.unionByName(split)
 
 
 def _square(c: Column) -> Column:
@@ -120,7 +110,6 @@ def compute_features(
     ledger: DataFrame,
     budgets: Mapping[str, Decimal],
     order: Sequence[str] = ("date", "line_id"),
-    chunk_key: Column | None = None,
     total: str = "net",
     frames: Sequence[tuple[str, int, int]] = (CURRENT_FRAME,),
     block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -129,9 +118,7 @@ def compute_features(
 ) -> DataFrame:
     """Add the feature columns to ledger rows (see module docstring).
 
-    ``order`` lists the ordering columns within an account (date order by default);
-    ``chunk_key`` is a BIGINT non-decreasing along that order, used to cut large
-    groups (defaults to the day number of ``date``).  ``total`` is ``net`` or
+    ``order`` lists the ordering columns within an account (date order by default).  ``total`` is ``net`` or
     ``expense``.  Each frame (name, lo, hi) adds ``{name}_n``, ``{name}_mean`` and
     ``{name}_std`` (rounded money doubles) for the rows lo..hi around the current one.
     Hidden helpers ``_c`` (cents), ``_other_share`` and ``_blk`` are kept for the detectors.
@@ -142,14 +129,12 @@ def compute_features(
     """
     if total not in ("net", "expense"):
         raise ValueError(f"total must be 'net' or 'expense', got {total!r}")
-    if chunk_key is None:
-        chunk_key = F.unix_date(F.col("date")).cast("long")
     order_cols = list(order)
     rows = (ledger.withColumn("month", F.trunc("date", "MM"))
             .withColumn("_c", (F.col("amount") * 100).cast("long")))
     if materialize:
         rows = rows.checkpoint(eager=True)
-    rows = _assign_blocks(rows, chunk_key, block_rows, max_hot_groups)
+    rows = _assign_blocks(rows, order_cols, block_rows, max_hot_groups)
     halo_len = max(-lo for _, lo, _ in frames)
 
     # Per sub-block partial sums; map-side combined before the shuffle.
@@ -260,7 +245,6 @@ def create_features(
     """
     if order == "date":
         ord_cols = ["date", "line_id"]
-        chunk = F.unix_date(F.col("date")).cast("long")
         total = total or "net"
     elif order == "arrival":
         for c, t in (("landed_at", "timestamp"), ("uid", "string")):
@@ -268,11 +252,10 @@ def create_features(
                 ledger = ledger.withColumn(c, F.lit(None).cast(t))
         ledger = ledger.withColumn("_arr", F.when(F.col("line_id").isNull(), 1).otherwise(0))
         ord_cols = ["_arr", "line_id", "landed_at", "uid"]
-        chunk = F.col("line_id")
         total = total or "expense"
     else:
         raise ValueError(f"order must be 'date' or 'arrival', got {order!r}")
-    out = compute_features(ledger, budgets, order=ord_cols, chunk_key=chunk, total=total,
+    out = compute_features(ledger, budgets, order=ord_cols, total=total,
                            frames=(CURRENT_FRAME, *extra_frames), block_rows=block_rows,
                            max_hot_groups=max_hot_groups, materialize=materialize)
     out = (out.withColumnRenamed("roll_mean", "rolling_mean")

@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendflow.functions.merchant import categorize, clean_merchant
+from spendflow.functions.merchant import DEFAULT_CATEGORY, categorize, clean_merchant
+from spendflow.operators.keyword_rules import first_rules
+
+Rules = Sequence[tuple[int, str, str]] | DataFrame  # (priority, keyword, category)
 
 HISTORICAL = "historical"
 NEW = "new"
@@ -19,19 +22,29 @@ def with_clean_merchant(df: DataFrame, merchant_col: str = "merchant") -> DataFr
     return df.withColumn("merchant_clean", clean_merchant(F.col(merchant_col)))
 
 
-def with_category(df: DataFrame, rules: Sequence[tuple[int, str, str]], with_priority: bool = False) -> DataFrame:
-    category, priority = categorize(F.col("merchant_clean"), rules)
+def with_category(df: DataFrame, rules: Rules, with_priority: bool = False) -> DataFrame:
+    """Add the category of the first rule, by priority, whose keyword is part of ``merchant_clean``.
+
+    A list of rules becomes one expression; a table of any size is joined.
+    """
+    if isinstance(rules, DataFrame):
+        found = first_rules(df, rules).select("merchant_clean", F.struct("priority", "category").alias("_rule"))
+        df = df.join(found, "merchant_clean", "left").select(*df.columns, "_rule")
+        category, priority = F.coalesce("_rule.category", F.lit(DEFAULT_CATEGORY)), F.col("_rule.priority")
+    else:
+        category, priority = categorize(F.col("merchant_clean"), rules)
     out = df.withColumn("category", category)
-    return out.withColumn("priority", priority) if with_priority else out
+    out = out.withColumn("priority", priority) if with_priority else out
+    return out.drop("_rule")
 
 
-def merchant_categories(cleaned: DataFrame, rules: Sequence[tuple[int, str, str]]) -> DataFrame:
+def merchant_categories(cleaned: DataFrame, rules: Rules) -> DataFrame:
     """One row per distinct non-null cleaned merchant with its category and winning priority."""
     distinct = cleaned.select("merchant_clean").filter(F.col("merchant_clean").isNotNull()).distinct()
     return with_category(distinct, rules, with_priority=True).select("merchant_clean", "category", "priority")
 
 
-def build_ledger(raw: DataFrame, rules: Sequence[tuple[int, str, str]]) -> DataFrame:
+def build_ledger(raw: DataFrame, rules: Rules) -> DataFrame:
     """Raw transactions to ledger rows: merchant_clean, category and source 'historical'."""
     out = with_category(with_clean_merchant(raw), rules)
     return out.select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendflow.functions import mail as M
 from spendflow.functions.dates import local_day
-from spendflow.operators.ledger import TXN_KEY, with_category, with_clean_merchant
+from spendflow.operators.ledger import TXN_KEY, Rules, with_category, with_clean_merchant
 
 MESSAGE_KEY = ("uid", "landed_at")
 
@@ -69,13 +69,13 @@ def unmatched(bank: DataFrame) -> DataFrame:
                              .select("uid", "landed_at", "account_id", "reason", "body"))
 
 
-def alert_transactions(mail: DataFrame, rules: Sequence[tuple[int, str, str]],
+def alert_transactions(mail: DataFrame, rules: Rules,
                        sender: str = M.DEFAULT_SENDER) -> DataFrame:
     """Categorised alert transactions, one per matched message (no key dedup yet)."""
     return categorised(extract_alerts(mail, sender), rules)
 
 
-def categorised(alerts: DataFrame, rules: Sequence[tuple[int, str, str]]) -> DataFrame:
+def categorised(alerts: DataFrame, rules: Rules) -> DataFrame:
     """Matched alerts with cleaned merchant and category."""
     x = with_category(with_clean_merchant(alerts), rules)
     return x.select("account_id", "date", "merchant_clean", "amount", "category", "uid", "landed_at")
@@ -93,7 +93,7 @@ def keep_first(rows: DataFrame, key: Sequence[str] = TXN_KEY) -> DataFrame:
     return kept.select(*key, *[F.col(f"_kept.{c}").alias(c) for c in payload])
 
 
-def mail_master(mail: DataFrame, rules: Sequence[tuple[int, str, str]], sender: str = M.DEFAULT_SENDER) -> DataFrame:
+def mail_master(mail: DataFrame, rules: Rules, sender: str = M.DEFAULT_SENDER) -> DataFrame:
     """The mail master: categorised alert transactions, first mail per transaction key."""
     return keep_first(alert_transactions(mail, rules, sender))
 

@@ -8,7 +8,6 @@ breaks off can be repeated, and no stored row is ever written again.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendflow.operators import mail as MO
-from spendflow.operators.ledger import HISTORICAL, NEW, TXN_KEY
+from spendflow.operators.ledger import HISTORICAL, NEW, TXN_KEY, Rules
 
 ROWS = ("account_id bigint, date date, merchant_clean string, amount decimal(18,2), category string, "
         "uid string, landed_at timestamp, run string")
@@ -46,7 +45,7 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
     return _stored(spark, f"{path}/rows", ROWS).join(runs, "run").withColumn("source", source).drop("run", "number")
 
 
-def update_master(mail: DataFrame, rules: Sequence[tuple[int, str, str]], path: str) -> DataFrame:
+def update_master(mail: DataFrame, rules: Rules, path: str) -> DataFrame:
     """Add the transactions of ``mail`` that the master at ``path`` lacks, and return the master.
 
     A stored transaction wins over later mail about it; within a run the first

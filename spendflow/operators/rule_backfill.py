@@ -7,15 +7,15 @@ change the flags of its whole month.  Only buckets with such accounts are rewrit
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendflow.functions.merchant import categorize
 from spendflow.operators.anomalies import FLAG_COLUMNS, detect_anomalies
 from spendflow.operators.features import FEATURE_COLUMNS, create_features
+from spendflow.operators.ledger import Rules, with_category
 from spendflow.sources.sinks import write_dynamic_partitions
 
 LEDGER_COLUMNS = ("line_id", "account_id", "date", "merchant_clean", "amount", "category", "source")
@@ -38,7 +38,7 @@ def store_history(ledger: DataFrame, budgets: Mapping[str, Decimal], path: str,
     _write(_score(ledger.select(*LEDGER_COLUMNS), budgets).withColumn("bucket", bucket), path)
 
 
-def apply_rules(spark: SparkSession, path: str, rules: Sequence[tuple[int, str, str]],
+def apply_rules(spark: SparkSession, path: str, rules: Rules,
                 budgets: Mapping[str, Decimal]) -> DataFrame:
     """Bring the history at ``path`` to new rules; return the rows whose category or anomaly flag changed.
 
@@ -46,9 +46,8 @@ def apply_rules(spark: SparkSession, path: str, rules: Sequence[tuple[int, str,
     rules again changes nothing and writes nothing.
     """
     stored = spark.read.parquet(path)
-    category, _ = categorize(F.col("merchant_clean"), rules)
-    ledger = (stored.select(*LEDGER_COLUMNS, "bucket", F.col("any_anomaly").alias("old_anomaly"))
-              .withColumnRenamed("category", "old_category").withColumn("category", category))
+    ledger = with_category(stored.select(*LEDGER_COLUMNS, "bucket", F.col("any_anomaly").alias("old_anomaly"))
+                           .withColumnRenamed("category", "old_category"), rules)
     moved = (ledger.filter(~F.col("category").eqNullSafe(F.col("old_category")))
              .select("account_id", "bucket").distinct().checkpoint(eager=True))
     buckets = [r.bucket for r in moved.select("bucket").distinct().collect()]

@@ -12,7 +12,7 @@ def lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "statement_lines")
 
 
-def rules(spark: SparkSession, base_dir: str) -> list[tuple[int, str, str]]:
+def rules(spark: SparkSession, base_dir: str) -> ledger_ops.Rules:
     return settings(spark, base_dir, "category_rules")
 
 

@@ -104,6 +104,9 @@ SCHEMAS = {
 # Settings tables larger than this are refused rather than collected.
 MAX_SETTINGS_ROWS = 10_000
 
+# Keyword rules up to this number become one expression; more are joined as a table.
+MAX_RULES = 500
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``{base_dir}/{name}.parquet`` with its declared schema."""
@@ -144,9 +147,12 @@ def settings(spark: SparkSession, base_dir: str, name: str):
     return loader(read_table(spark, base_dir, name))
 
 
-def load_rules(rules: DataFrame) -> list[tuple[int, str, str]]:
-    """Keyword rules as (priority, keyword, category), priority order."""
-    rows = collect_small(rules.select("priority", "keyword", "category"))
+def load_rules(rules: DataFrame, max_rows: int = MAX_RULES) -> list[tuple[int, str, str]] | DataFrame:
+    """Keyword rules as (priority, keyword, category), priority order; more than ``max_rows`` stay a table."""
+    rules = rules.select("priority", "keyword", "category")
+    rows = rules.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return rules
     return sorted(((r.priority, r.keyword, r.category) for r in rows), key=lambda t: t[0])
 
 

@@ -124,3 +124,16 @@ def test_anomaly_messages(spark):
     got = sorted((r.flag, r.message) for r in A.anomaly_messages(scored).collect())
     assert got == [("budget", "Budget exceeded in Other for October 2024"),
                    ("other", "Other anomaly in Other on 2024-10-02")]
+
+
+@pytest.mark.parametrize("order", ["date", "arrival"])
+def test_busy_days_and_incoming_rows_are_cut_evenly(spark, order):
+    rows = [(i if i % 2 else None, 1, dt.date(2024, 1, 1 + (i % 40 == 0)), "SHOP", Decimal(i % 90 + 1), "Food") for i in range(4000)]
+    df = (ledger(spark, rows).withColumn("uid", F.when(F.col("line_id").isNull(), F.monotonically_increasing_id().cast("string")))
+          .filter(F.lit(order == "arrival") | F.col("line_id").isNotNull()).checkpoint(eager=True))
+    cut = FE.create_features(df, {}, order=order, block_rows=200).checkpoint(eager=True)
+    sizes = [r["count"] for r in cut.groupBy("_blk").count().collect()]
+    assert len(sizes) >= df.count() / 300 and max(sizes) <= 500  # nearly all rows share one day
+    cols = ["line_id", "uid", *FE.FEATURE_COLUMNS] if order == "arrival" else ["line_id", *FE.FEATURE_COLUMNS]
+    whole = FE.create_features(df, {}, order=order).select(cols)
+    assert whole.exceptAll(cut.select(cols)).count() == 0 and cut.count() == df.count()
