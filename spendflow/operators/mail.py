@@ -49,12 +49,17 @@ def extract_alerts(mail: DataFrame, sender: str = M.DEFAULT_SENDER) -> DataFrame
 
 def matched(bank: DataFrame) -> DataFrame:
     """``extract_alerts`` for the rows of ``bank_mail``."""
-    return distinct_messages(bank.filter(M.alert_matches(F.col("body"))).select(
+    return distinct_messages(alert_rows(bank))
+
+
+def alert_rows(bank: DataFrame) -> DataFrame:
+    """``matched`` with copies of a message still in it, row by row as a stream needs it."""
+    return bank.filter(M.alert_matches(F.col("body"))).select(
         "uid", "landed_at", "account_id",
         local_day(F.col("sent_at"), F.col("utc_offset_minutes")).alias("date"),
         M.alert_merchant(F.col("body")).alias("merchant"),
         M.alert_amount(F.col("body")).alias("amount"),
-    ))
+    )
 
 
 def unmatched_alerts(mail: DataFrame, sender: str = M.DEFAULT_SENDER) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spendflow.functions.dates import cycle_start
-from spendflow.operators.ledger import NEW
+from spendflow.operators.ledger import HISTORICAL, NEW
 
 
 def monthly_anomaly_counts(scored: DataFrame) -> DataFrame:
@@ -45,3 +47,19 @@ def run_counts(scored: DataFrame) -> DataFrame:
         F.count_if(is_new & F.col("any_anomaly")).alias("flagged_new"),
         F.count_if(F.col("any_anomaly")).alias("flagged_total"),
     )
+
+
+def write_counted(scored: DataFrame, write: Callable[[DataFrame], None]) -> DataFrame:
+    """Write scored rows and return their ``run_counts``, taken while they are written.
+
+    Pass stored rows: then each is written by one task and counted once, also when tasks are repeated.
+    """
+    is_new, flagged = F.col("source") == NEW, F.col("any_anomaly")
+    seen = Observation()
+    write(scored.observe(seen, F.count_if(is_new).alias("new_rows"), F.count(F.lit(1)).alias("total_rows"),
+                         F.count_if(is_new & flagged).alias("flagged_new"), F.count_if(flagged).alias("flagged_total")))
+    n = seen.get
+    sources = [HISTORICAL] * (n["total_rows"] > n["new_rows"]) + [NEW] * (n["new_rows"] > 0)
+    return scored.sparkSession.createDataFrame(
+        [(sources, n["new_rows"], n["total_rows"], n["flagged_new"], n["flagged_total"])],
+        "sources array<string>, new_rows long, total_rows long, flagged_new long, flagged_total long")

@@ -93,8 +93,8 @@ def scored(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
 def daily_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new alert rows into the ledger, re-score, flag; with ``out_dir`` publish every output.
 
-    Writes the merged ledger, the scored ledger, new anomalies, the threshold sweep
-    and the monthly anomaly counts.  Nothing is written when no row is incoming.
+    Writes the merged ledger, the scored ledger, the run's counts, new anomalies, the
+    threshold sweep and the monthly anomaly counts.  Nothing is written when no row is incoming.
     """
     out_dir = out_dir or job_dir(spark, "daily_scoring")
     budgets = inputs.budgets(spark, base_dir)
@@ -103,8 +103,9 @@ def daily_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None
     if incoming.isEmpty():
         return score(MG.merge_ledger(history, None), budgets).select(*SCORED_COLUMNS)
     m = overwrite_table(MG.merge_ledger(history, incoming), f"{out_dir}/ledger")
-    s = score(m, budgets).checkpoint(eager=True)
-    write_table(s.select(*SCORED_COLUMNS), f"{out_dir}/scored")
+    s = score(m, budgets, materialize=False).checkpoint(eager=True)
+    counts = RP.write_counted(s.select(*SCORED_COLUMNS), lambda rows: write_table(rows, f"{out_dir}/scored"))
+    write_table(counts, f"{out_dir}/run_counts")
     write_table(RP.new_anomalies(s), f"{out_dir}/new_anomalies")
     write_table(EV.threshold_sweep(s), f"{out_dir}/threshold_sweep")
     write_table(RP.monthly_anomaly_counts(s), f"{out_dir}/monthly_anomaly_counts")

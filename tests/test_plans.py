@@ -2,6 +2,7 @@
 
 import os
 
+from spendflow.operators.reports import run_counts
 from spendflow.plans import inputs, scoring_jobs
 
 
@@ -25,3 +26,9 @@ def test_ledger_scan_reads_only_needed_columns(spark, root):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans
     assert all("card_no" not in s and "loaded_at" not in s and "file_name" not in s for s in scans)
+
+
+def test_daily_scoring_stores_its_counts(spark, root, scratch):
+    rows = scoring_jobs.daily_scoring(spark, os.path.join(root, "sf0.001"), scratch)
+    stored = spark.read.parquet(os.path.join(scratch, "run_counts"))
+    assert stored.collect() == run_counts(rows).collect()

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +155,17 @@ def test_forecast_budget_alerts(spark):
     assert food.expected_overspend_percent == pytest.approx(round((abs(food.yhat) - 150) / 150 * 100, 2))
     assert food.over_budget
     assert got[2].expected_overspend_percent == 100.0 and got[2].over_budget
+
+
+def test_forecast_bands_widen_and_hold_four_of_five_points():
+    rng = np.random.default_rng(1)
+    inside, widths = [], []
+    for _ in range(200):
+        t = np.arange(48)
+        series = pd.DataFrame({"ds": pd.date_range("2021-01-01", periods=48, freq="MS"), "fit": t < 36,
+                               "y": -200.0 - 3 * t + rng.normal(0, 20, 48), "events": [[]] * 48})
+        ahead = FC.fit_predict(series, 0.3, ["Holidays"]).query("~fit")
+        inside.append(((ahead.yhat_lower <= ahead.y) & (ahead.y <= ahead.yhat_upper)).mean())
+        widths.append((ahead.yhat_upper - ahead.yhat_lower).to_numpy())
+    assert 0.75 < np.mean(inside) < 0.85
+    assert np.all(np.diff(np.mean(widths, axis=0)[[0, 3, 6, 11]]) > 0)
