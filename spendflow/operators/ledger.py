@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendflow.functions.merchant import DEFAULT_CATEGORY, categorize, clean_merchant
@@ -90,10 +90,9 @@ def fingerprint(df: DataFrame) -> F.Column:
     return F.sha2(payload, 256)
 
 
-def key_collisions(ledger: DataFrame, lines: DataFrame) -> DataFrame:
-    """Transaction keys held by two or more ledger lines, with their line count and file count."""
-    joined = ledger.select(*TXN_KEY, "line_id").join(lines.select("line_id", "file_name"), "line_id")
-    return (joined.groupBy(*TXN_KEY)
+def key_collisions(lines: DataFrame) -> DataFrame:
+    """Transaction keys held by two or more lines of the ledger, with their line count and ``file_name`` count."""
+    return (lines.groupBy(*TXN_KEY)
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.countDistinct("file_name").alias("files"),
                  F.sort_array(F.collect_list("line_id")).alias("line_ids"))
@@ -101,10 +100,14 @@ def key_collisions(ledger: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def train_test_split(ledger: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame:
-    """Repeatable split: ``is_test`` is a pure function of (seed, line_id) through a 64-bit hash."""
-    h = F.xxhash64(F.lit(seed).cast("bigint"), F.col("line_id"))
-    bucket = F.pmod(h, F.lit(10_000))
-    return ledger.select("line_id", "account_id", (bucket < int(test_share * 10_000)).alias("is_test"))
+    """Repeatable split of the ledger's lines (see ``is_test_line``)."""
+    return ledger.select("line_id", "account_id", is_test_line(seed, test_share).alias("is_test"))
+
+
+def is_test_line(seed: int = 42, test_share: float = 0.2) -> Column:
+    """Whether a line is held out: a pure function of (seed, line_id) through a 64-bit hash."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), F.col("line_id")), F.lit(10_000))
+    return bucket < int(test_share * 10_000)
 
 
 def export_records(ledger: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ def monthly_anomaly_counts(scored: DataFrame) -> DataFrame:
     return counts.withColumn("normal", F.col("total_transactions") - F.col("anomalies"))
 
 
-def cycle_spend(scored: DataFrame, cycle_day: int = 15) -> DataFrame:
-    return (scored.withColumn("cycle_start", cycle_start(F.col("date"), cycle_day))
+def cycle_spend(ledger: DataFrame, cycle_day: int = 15) -> DataFrame:
+    return (ledger.withColumn("cycle_start", cycle_start(F.col("date"), cycle_day))
             .groupBy("account_id", "cycle_start", "category")
             .agg(F.sum("amount").cast("decimal(18,2)").alias("spend")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendflow.operators.evaluation import confusion, latest_verdicts, with_scores
-from spendflow.operators.ledger import train_test_split
+from spendflow.operators.ledger import is_test_line
 from spendflow.sources.sinks import write_table
 
 AMOUNT_STEPS = (5, 10, 20, 50, 100, 200, 500, 1000, 2000, 5000)
@@ -46,9 +46,7 @@ def score_by_reviews(features: DataFrame, reviews: DataFrame, path: str) -> Data
     from, all scores are 0.5 and no model is stored.
     """
     inputs = _inputs()
-    split = train_test_split(features).select("line_id", "is_test")
-    rows = (features.select("line_id", "account_id", *[c.alias(n) for n, c in inputs.items()])
-            .join(split, "line_id")
+    rows = (features.select("line_id", "account_id", is_test_line().alias("is_test"), *[c.alias(n) for n, c in inputs.items()])
             .join(latest_verdicts(reviews).withColumnRenamed("verdict", "label"), "line_id", "left"))
     rows = VectorAssembler(inputCols=list(inputs), outputCol="_x").transform(rows).drop(*inputs)
 

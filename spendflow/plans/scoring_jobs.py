@@ -139,7 +139,7 @@ def monthly_anomaly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cycle_spend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.cycle_spend(scored(spark, base_dir))
+    return RP.cycle_spend(merged(spark, base_dir))
 
 
 def flagged_cycle_spend(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendflow.operators import forecast as FC
 from spendflow.operators import series as S
 from spendflow.plans import inputs
-from spendflow.sources.sinks import job_dir
+from spendflow.sources.sinks import job_dir, write_json
 
 FORECAST_CATEGORIES = ("Food", "Grocery", "Utility")
 CATEGORY_CHANGEPOINT_SCALE = 0.3
@@ -61,7 +61,7 @@ def trend_backtest_error(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Next three months for Food, Grocery and Utility per account; the last five points per series.
 
-    Also writes one JSON document per account mapping category to its points.
+    Also writes one JSON document (line) per account mapping category to its points.
     """
     out_dir = out_dir or job_dir(spark, "category_forecast")
     key = ["account_id", "category"]
@@ -69,12 +69,11 @@ def category_forecast(spark: SparkSession, base_dir: str, out_dir: str | None =
     rows = FC.with_future(series, key)
     fc = FC.forecast_series(rows, key, inputs.events(spark, base_dir), CATEGORY_CHANGEPOINT_SCALE)
     out = FC.last_points(fc, key, 5).select(*key, "ds", "yhat", "yhat_lower", "yhat_upper").checkpoint(eager=True)
-    if out_dir:
-        point = F.struct(F.date_format("ds", "yyyy-MM-dd").alias("ds"), "yhat", "yhat_lower", "yhat_upper")
-        per_cat = out.groupBy(*key).agg(F.array_sort(F.collect_list(point)).alias("points"))
-        doc = per_cat.groupBy("account_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("category", "points"))).alias("forecasts"))
-        doc.write.mode("overwrite").partitionBy("account_id").json(f"{out_dir}/category_forecasts")
+    point = F.struct(F.date_format("ds", "yyyy-MM-dd").alias("ds"), "yhat", "yhat_lower", "yhat_upper")
+    per_cat = out.groupBy(*key).agg(F.array_sort(F.collect_list(point)).alias("points"))
+    write_json(per_cat.groupBy("account_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", "points"))).alias("forecasts")),
+        f"{out_dir}/category_forecasts")
     return out
 
 
