@@ -137,3 +137,12 @@ def test_busy_days_and_incoming_rows_are_cut_evenly(spark, order):
     cols = ["line_id", "uid", *FE.FEATURE_COLUMNS] if order == "arrival" else ["line_id", *FE.FEATURE_COLUMNS]
     whole = FE.create_features(df, {}, order=order).select(cols)
     assert whole.exceptAll(cut.select(cols)).count() == 0 and cut.count() == df.count()
+
+
+def test_windows_hold_rows_without_the_months_of_their_block(spark):
+    """A block's months are as long as many rows; joined below the windows they would be sorted with every row."""
+    out = FE.create_features(ledger(spark, seven_rows(spark)), {"Food": Decimal("120.00")})
+    nodes = [line.lstrip(" :+-*(0123456789)") for line in out._jdf.queryExecution().executedPlan().toString().splitlines()]
+    joins = [i for i, node in enumerate(nodes) if "Join" in node.split(" ")[0]]
+    windows = [i for i, node in enumerate(nodes) if node.startswith("Window ")]
+    assert joins[0] < windows[0]
