@@ -146,3 +146,15 @@ def test_windows_hold_rows_without_the_months_of_their_block(spark):
     joins = [i for i, node in enumerate(nodes) if "Join" in node.split(" ")[0]]
     windows = [i for i, node in enumerate(nodes) if node.startswith("Window ")]
     assert joins[0] < windows[0]
+
+
+def test_a_busy_group_is_cut_by_default(spark):
+    n = 600_000
+    rows = spark.range(n).select(F.col("id").alias("line_id"), F.lit(1).cast("long").alias("account_id"),
+                                 F.lit(dt.date(2024, 1, 1)).alias("date"), F.lit("SHOP").alias("merchant_clean"),
+                                 F.lit(Decimal("-1.00")).cast("decimal(18,2)").alias("amount"), F.lit("Food").alias("category"))
+    out = FE.create_features(rows, {})
+    counted = out.groupBy("_blk").agg(F.count("*").alias("n"), F.min(F.col("cumulative_category_spend") + F.col("line_id")).alias("lo"),
+                                      F.max(F.col("cumulative_category_spend") + F.col("line_id")).alias("hi")).collect()
+    assert sum(r.n for r in counted) == n and max(r.n for r in counted) < n / 2
+    assert {(r.lo, r.hi) for r in counted} == {(-1, -1)}  # the running sum goes on from block to block
