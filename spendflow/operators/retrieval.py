@@ -4,8 +4,8 @@
   and one per transaction.
 * Vectors: feature hashing of word tokens into ``dim`` buckets with Spark ML's
   tokenizer and hashing transformer, L2 normalised: row by row on the JVM.
-* Month retrieval: the question of an account-month is matched against that
-  account-month's transaction documents only, so every document meets exactly
+* Month retrieval: the question of a month is matched against each account's
+  transaction documents of that month only, so every document meets exactly
   one question, and the top-k per question is a row-number limit that Spark
   applies per partition before the shuffle.
 * Prompts: besides the retrieved documents they hold the month's total of every
@@ -57,8 +57,8 @@ SCORED_DOC_COLUMNS = (
 )
 
 
-def transaction_documents(scored: DataFrame) -> DataFrame:
-    """One JSON object per scored row with every scored column; dates as text."""
+def transaction_text() -> Column:
+    """A scored row as one JSON object with every scored column; dates as text."""
     fields = []
     for c in SCORED_DOC_COLUMNS:
         if c == "date":
@@ -67,9 +67,13 @@ def transaction_documents(scored: DataFrame) -> DataFrame:
             fields.append(month_key(F.col("date")).alias("month"))
         else:
             fields.append(F.col(c))
-    doc = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def transaction_documents(scored: DataFrame) -> DataFrame:
+    """One document per scored row."""
     return scored.select("account_id", "date", "merchant_clean", "amount",
-                         month_key(F.col("date")).alias("month"), doc.alias("doc"))
+                         month_key(F.col("date")).alias("month"), transaction_text().alias("doc"))
 
 
 def embed(docs: DataFrame, id_cols: list[str], text_col: str = "doc", dim: int = DEFAULT_DIM) -> DataFrame:
@@ -91,26 +95,31 @@ def l2(a: Column, b: Column) -> Column:
 
 
 def month_questions(months: DataFrame) -> DataFrame:
-    """The question asked of each account-month, in words."""
+    """``months`` with the question asked of each ``month``, in words."""
     first = F.to_date(F.concat(F.col("month"), F.lit("-01")))
-    return months.select("account_id", "month",
-                         F.format_string("Analyze the spending for %s", month_name(first)).alias("question"))
+    return months.withColumn("question", F.format_string("Analyze the spending for %s", month_name(first)))
 
 
 def retrieve_for_months(scored: DataFrame, k: int = 20, dim: int = DEFAULT_DIM) -> DataFrame:
-    """Nearest ``k`` transaction documents of each account-month to that month's question."""
-    tdocs = transaction_documents(scored)
-    tdocs = tdocs.withColumn("_doc_id", F.sha2(F.concat_ws("|", "account_id", F.col("date").cast("string"),
-                                                            F.coalesce("merchant_clean", F.lit("\u0000")),
-                                                            F.col("amount").cast("string")), 256))
-    tdocs = embed(tdocs, ["_doc_id", "account_id", "month", "doc"], "doc", dim)
-    q = month_questions(tdocs.select("account_id", "month").distinct())
-    qvec = embed(q, ["account_id", "month"], "question", dim).withColumnRenamed("embedding", "_qv")
-    pairs = tdocs.join(qvec, ["account_id", "month"])
-    pairs = pairs.withColumn("distance", l2(F.col("embedding"), F.col("_qv")))
-    w = Window.partitionBy("account_id", "month").orderBy("distance", "_doc_id")
-    return (pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("account_id", "month", F.col("rank").cast("int"), "doc", "distance"))
+    """Nearest ``k`` transaction documents of each account-month to that month's question.
+
+    A question names the month only, so there are as many as calendar months and every
+    task gets them all.  Rows are ranked without their texts and vectors, which are
+    several times longer than the rows; the found ones get their text again.
+    """
+    doc_id = F.sha2(F.concat_ws("|", "account_id", F.col("date").cast("string"), F.coalesce("merchant_clean", F.lit("\u0000")),
+                                F.col("amount").cast("string")), 256)
+    months = scored.select(month_key(F.col("date")).alias("month")).distinct()
+    asked = embed(month_questions(months), ["month"], "question", dim).select(
+        F.col("month").alias("_month"), F.col("embedding").alias("_qv"))
+    rows = scored.select(*SCORED_DOC_COLUMNS, month_key(F.col("date")).alias("_month"), doc_id.alias("_doc_id"),
+                         transaction_text().alias("_doc"))
+    rows = embed(rows, [*SCORED_DOC_COLUMNS, "_month", "_doc_id"], "_doc", dim).join(F.broadcast(asked), "_month")
+    rows = rows.withColumn("distance", l2(F.col("embedding"), F.col("_qv"))).drop("embedding", "_qv")
+    w = Window.partitionBy("account_id", "_month").orderBy("distance", "_doc_id")
+    return (rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("account_id", F.col("_month").alias("month"), F.col("rank").cast("int"),
+                    transaction_text().alias("doc"), "distance"))
 
 
 def flagged_rows(scored: DataFrame) -> DataFrame:

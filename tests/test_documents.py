@@ -89,6 +89,14 @@ def test_month_retrieval_matches_brute_force(scored):
         assert len(by_month[(r.account_id, r.month)]) == min(5, r["count"])
 
 
+def test_month_retrieval_shuffles_rows_without_texts_and_vectors(scored):
+    plan = RT.retrieve_for_months(scored)._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[:plan.index("Window")].splitlines()[0] + plan[plan.index("Window"):].splitlines()[1]
+    assert "doc_id" in above and "embedding" not in above and "_doc#" not in above and "_text" not in above
+    physical = RT.retrieve_for_months(scored)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in physical and "SortMergeJoin" not in physical
+
+
 def test_month_retrieval_top_docs_equal_numpy_ranking(spark, scored):
     hits = RT.retrieve_for_months(scored, k=5)
     key = hits.select("account_id", "month").orderBy("account_id", "month").first()
