@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from spendflow.functions.dates import month_key, month_name
 from spendflow.operators.merge import arrival_order
+from spendflow.operators.partitions import spread
 from spendflow.operators.summaries import FLAG_NAMES
 
 DEFAULT_DIM = 64
@@ -37,12 +38,12 @@ PROMPT_TEMPLATE = (
 )
 
 
-def month_documents(scored: DataFrame) -> DataFrame:
-    """One JSON array per account and month, rows in arrival order."""
+def month_documents(scored: DataFrame, size: int = 0) -> DataFrame:
+    """One JSON array per account and month, rows in arrival order; ``size`` is about the number of rows."""
     elem = F.struct(F.date_format("date", "yyyy-MM-dd").alias("date"), "merchant_clean", "amount",
                     "category", "any_anomaly")
     rows = scored.withColumn("month", month_key(F.col("date")))
-    g = rows.groupBy("account_id", "month").agg(
+    g = spread(rows, size, "account_id", "month").groupBy("account_id", "month").agg(
         F.array_sort(F.collect_list(F.struct(arrival_order().alias("o"), elem.alias("t")))).alias("_r"))
     docs = F.transform("_r", lambda r: r["t"])
     return g.select("account_id", "month", F.size("_r").cast("long").alias("n_rows"),
@@ -100,12 +101,13 @@ def month_questions(months: DataFrame) -> DataFrame:
     return months.withColumn("question", F.format_string("Analyze the spending for %s", month_name(first)))
 
 
-def retrieve_for_months(scored: DataFrame, k: int = 20, dim: int = DEFAULT_DIM) -> DataFrame:
+def retrieve_for_months(scored: DataFrame, k: int = 20, dim: int = DEFAULT_DIM, size: int = 0) -> DataFrame:
     """Nearest ``k`` transaction documents of each account-month to that month's question.
 
     A question names the month only, so there are as many as calendar months and every
     task gets them all.  Rows are ranked without their texts and vectors, which are
-    several times longer than the rows; the found ones get their text again.
+    several times longer than the rows; the found ones get their text again.  ``size`` is
+    about the number of rows.
     """
     doc_id = F.sha2(F.concat_ws("|", "account_id", F.col("date").cast("string"), F.coalesce("merchant_clean", F.lit("\u0000")),
                                 F.col("amount").cast("string")), 256)
@@ -116,31 +118,34 @@ def retrieve_for_months(scored: DataFrame, k: int = 20, dim: int = DEFAULT_DIM)
                          transaction_text().alias("_doc"))
     rows = embed(rows, [*SCORED_DOC_COLUMNS, "_month", "_doc_id"], "_doc", dim).join(F.broadcast(asked), "_month")
     rows = rows.withColumn("distance", l2(F.col("embedding"), F.col("_qv"))).drop("embedding", "_qv")
+    rows = spread(rows, size, "account_id", "_month")
     w = Window.partitionBy("account_id", "_month").orderBy("distance", "_doc_id")
     return (rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("account_id", F.col("_month").alias("month"), F.col("rank").cast("int"),
                     transaction_text().alias("doc"), "distance"))
 
 
-def flagged_rows(scored: DataFrame) -> DataFrame:
+def flagged_rows(scored: DataFrame, size: int = 0) -> DataFrame:
     """Every flagged transaction of an account and month with its reasons, as one JSON list in arrival order."""
     reasons = F.array_compact(F.array(*[F.when(F.col(n), F.lit(n)) for n in FLAG_NAMES]))
     row = F.struct(F.date_format("date", "yyyy-MM-dd").alias("date"), "merchant_clean", "amount", "category",
                    reasons.alias("reasons"))
-    return (scored.filter("any_anomaly").groupBy("account_id", month_key(F.col("date")).alias("month"))
+    flagged = scored.filter("any_anomaly").withColumn("month", month_key(F.col("date")))
+    return (spread(flagged, size, "account_id", "month").groupBy("account_id", "month")
             .agg(F.array_sort(F.collect_list(F.struct(arrival_order().alias("o"), row.alias("t")))).alias("_r"))
             .select("account_id", "month", F.size("_r").cast("long").alias("n_flagged"),
                     F.to_json(F.transform("_r", lambda r: r["t"]), {"ignoreNullFields": "false"}).alias("flagged")))
 
 
 def prompt_context(hits: DataFrame, summaries: DataFrame, scored: DataFrame,
-                   template: str = PROMPT_TEMPLATE) -> DataFrame:
+                   template: str = PROMPT_TEMPLATE, size: int = 0) -> DataFrame:
     """Per account and month: the retrieved documents in rank order as a JSON list, and the filled prompt.
 
     The template's ``{categories_json}`` becomes the month's summary of every category (spend, budget,
     per cent over it) and ``{flagged_json}`` every flagged transaction, retrieved or not.
+    ``size`` is about the number of scored rows.
     """
-    context = hits.groupBy("account_id", "month").agg(
+    context = spread(hits, size, "account_id", "month").groupBy("account_id", "month").agg(
         F.array_sort(F.collect_list(F.struct("rank", "doc"))).alias("_h")).select(
         "account_id", "month", F.size("_h").cast("long").alias("n_docs"),
         F.to_json(F.transform("_h", lambda h: h["doc"])).alias("context"))
@@ -149,7 +154,7 @@ def prompt_context(hits: DataFrame, summaries: DataFrame, scored: DataFrame,
         c["overspend_percent"].alias("overspend_percent")))
     totals = summaries.select("account_id", "month", F.to_json(categories).alias("categories"))
     months = (context.join(totals, ["account_id", "month"], "left")
-              .join(flagged_rows(scored), ["account_id", "month"], "left")
+              .join(flagged_rows(scored, size), ["account_id", "month"], "left")
               .withColumn("categories", F.coalesce("categories", F.lit("[]")))
               .withColumn("flagged", F.coalesce("flagged", F.lit("[]")))
               .withColumn("n_flagged", F.coalesce("n_flagged", F.lit(0).cast("long"))))

@@ -17,6 +17,7 @@ from spendflow.functions.dates import month_key
 from spendflow.functions.numeric import round_ratio
 from spendflow.operators.features import budget_lookup
 from spendflow.operators.merge import arrival_order
+from spendflow.operators.partitions import spread
 
 FLAG_NAMES = ("budget_anomaly", "other_anomaly", "spike_anomaly")
 
@@ -32,11 +33,11 @@ def overspend_percent(spend_c: Column, budget_c: Column) -> Column:
              .otherwise(round_ratio(F.abs(spend_c) - budget_c, budget_c, scale=100.0)))
 
 
-def category_months(scored: DataFrame, budgets: Mapping[str, Decimal]) -> DataFrame:
+def category_months(scored: DataFrame, budgets: Mapping[str, Decimal], size: int = 0) -> DataFrame:
     """One row per account, month (yyyy-MM) and category with the summary measures."""
     raised = F.array_compact(F.array(*[F.when(F.col(n), F.lit(n)) for n in FLAG_NAMES]))
     rows = scored.withColumn("_mkey", month_key(F.col("date"))).withColumn("_raised", raised)
-    g = rows.groupBy("account_id", "_mkey", "category").agg(
+    g = spread(rows, size, "account_id", "_mkey").groupBy("account_id", "_mkey", "category").agg(
         F.sum((F.col("amount") * 100).cast("long")).alias("_s"),
         F.sum(F.when(F.col("amount") < 0, (F.col("amount") * 100).cast("long")).otherwise(0)).alias("_neg"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("_raised")))).alias("anomalies"),
@@ -63,9 +64,9 @@ def recommendation_text(categories: Column) -> Column:
              .otherwise(F.lit("All categories are within budget.")))
 
 
-def monthly_summaries(scored: DataFrame, budgets: Mapping[str, Decimal]) -> DataFrame:
-    """The nested month summary per account and month."""
-    cm = category_months(scored, budgets)
+def monthly_summaries(scored: DataFrame, budgets: Mapping[str, Decimal], size: int = 0) -> DataFrame:
+    """The nested month summary per account and month; ``size`` is about the number of scored rows."""
+    cm = category_months(scored, budgets, size)
     elem = F.struct("category", "monthly_spend", "budget", "overspend_percent", "anomalies",
                     "rolling_mean", "rolling_std")
     s = cm.groupBy("account_id", "month").agg(
@@ -79,10 +80,10 @@ def _money(x: Column) -> Column:
     return F.format_string("%.2f", x)
 
 
-def month_reports(summaries: DataFrame, scored: DataFrame) -> DataFrame:
+def month_reports(summaries: DataFrame, scored: DataFrame, size: int = 0) -> DataFrame:
     """Plain-text report per account and month: categories against budget, flagged rows, verdict."""
-    flagged = (scored.filter(F.col("any_anomaly"))
-               .withColumn("month", month_key(F.col("date")))
+    flagged = scored.filter(F.col("any_anomaly")).withColumn("month", month_key(F.col("date")))
+    flagged = (spread(flagged, size, "account_id", "month")
                .withColumn("_why", F.array_join(F.array_compact(F.array(
                    *[F.when(F.col(n), F.lit(n)) for n in FLAG_NAMES])), ", "))
                .groupBy("account_id", "month")

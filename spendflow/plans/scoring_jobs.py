@@ -58,7 +58,7 @@ def alert_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def merged(spark: SparkSession, base_dir: str) -> DataFrame:
-    return MG.merge_ledger(inputs.ledger(spark, base_dir), master(spark, base_dir))
+    return MG.merge_ledger(inputs.ledger(spark, base_dir), master(spark, base_dir), inputs.size(spark, base_dir))
 
 
 def ledger_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def ledger_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     ledger_path = f"{out_dir or job_dir(spark, 'ledger_merge')}/ledger"
     write_ledger(inputs.ledger(spark, base_dir), ledger_path)
     history = spark.read.parquet(ledger_path)
-    m = overwrite_table(MG.merge_ledger(history, master(spark, base_dir)), ledger_path)
+    m = overwrite_table(MG.merge_ledger(history, master(spark, base_dir), inputs.size(spark, base_dir)), ledger_path)
     return m.select(*MG.MERGED_COLUMNS)
 
 
@@ -98,11 +98,11 @@ def daily_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """
     out_dir = out_dir or job_dir(spark, "daily_scoring")
     budgets = inputs.budgets(spark, base_dir)
-    history = inputs.ledger(spark, base_dir)
+    history, size = inputs.ledger(spark, base_dir), inputs.size(spark, base_dir)
     incoming = master(spark, base_dir).checkpoint(eager=True)
     if incoming.isEmpty():
-        return score(MG.merge_ledger(history, None), budgets).select(*SCORED_COLUMNS)
-    m = overwrite_table(MG.merge_ledger(history, incoming), f"{out_dir}/ledger")
+        return score(MG.merge_ledger(history, None, size), budgets).select(*SCORED_COLUMNS)
+    m = overwrite_table(MG.merge_ledger(history, incoming, size), f"{out_dir}/ledger")
     s = score(m, budgets, materialize=False).checkpoint(eager=True)
     counts = RP.write_counted(s.select(*SCORED_COLUMNS), lambda rows: write_table(rows, f"{out_dir}/scored"))
     write_table(counts, f"{out_dir}/run_counts")

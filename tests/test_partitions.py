@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from spendflow.operators import features, partitions
+from spendflow.operators import chunks, features, merge, partitions, retrieval, summaries
+from spendflow.operators.anomalies import detect_anomalies
 
 N = 4000
 
@@ -30,3 +31,16 @@ def largest_task(out) -> int:
 
 def test_features_sort_few_rows_in_a_task(rows, small_tasks):
     assert largest_task(features.create_features(rows, {})) < N / 8
+
+
+def test_merge_sorts_few_rows_in_a_task(rows, small_tasks):
+    merged = merge.merge_ledger(rows.unionByName(rows), None, size=N)
+    assert merged.count() == N and largest_task(merged) < N / 8
+
+
+def test_months_are_gathered_in_small_tasks(rows, small_tasks):
+    scored = detect_anomalies(features.create_features(merge.merge_ledger(rows, None), {}, order="arrival")).checkpoint(eager=True)
+    months = summaries.monthly_summaries(scored, {}, size=N)
+    for out in (chunks.month_chunks(scored, size=N), retrieval.month_documents(scored, size=N), months,
+                summaries.month_reports(months, scored, size=N)):
+        assert out.count() == 400 and largest_task(out) < 400 / 8
