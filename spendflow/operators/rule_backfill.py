@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spendflow.operators.anomalies import FLAG_COLUMNS, detect_anomalies
 from spendflow.operators.features import FEATURE_COLUMNS, create_features
 from spendflow.operators.ledger import Rules, with_category
+from spendflow.operators.partitions import few
 from spendflow.sources.sinks import write_dynamic_partitions
 
 LEDGER_COLUMNS = ("line_id", "account_id", "date", "merchant_clean", "amount", "category", "source")
@@ -52,7 +53,7 @@ def apply_rules(spark: SparkSession, path: str, rules: Rules,
              .select("account_id", "bucket").distinct().checkpoint(eager=True))
     buckets = [r.bucket for r in moved.select("bucket").distinct().collect()]
 
-    accounts = moved.select("account_id")
+    accounts = few(moved.select("account_id"))
     rescored = _score(ledger.join(accounts, "account_id", "left_semi"), budgets)
     untouched = (stored.filter(F.col("bucket").isin(buckets)).join(accounts, "account_id", "left_anti")
                  .withColumn("old_category", F.col("category")).withColumn("old_anomaly", F.col("any_anomaly")))

@@ -44,3 +44,9 @@ def test_months_are_gathered_in_small_tasks(rows, small_tasks):
     for out in (chunks.month_chunks(scored, size=N), retrieval.month_documents(scored, size=N), months,
                 summaries.month_reports(months, scored, size=N)):
         assert out.count() == 400 and largest_task(out) < 400 / 8
+
+
+def test_rows_stay_in_place_when_joined_with_few_keys(rows):
+    keys = rows.select("account_id").filter("account_id < 7").distinct()
+    kept = rows.join(partitions.few(keys), "account_id", "left_semi")
+    assert kept.count() == N * 7 // 400 and "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
