@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendflow.operators import chunks, features, merge, partitions, retrieval, summaries
 from spendflow.operators.anomalies import detect_anomalies
+from spendflow.operators.daily_run import missing
 
 N = 4000
 
@@ -50,3 +51,9 @@ def test_rows_stay_in_place_when_joined_with_few_keys(rows):
     keys = rows.select("account_id").filter("account_id < 7").distinct()
     kept = rows.join(partitions.few(keys), "account_id", "left_semi")
     assert kept.count() == N * 7 // 400 and "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_missing_transactions_are_found_in_small_tasks(rows, small_tasks):
+    nameless = rows.withColumn("merchant_clean", F.lit(None).cast("string"))
+    out = missing(rows.unionByName(nameless), rows.filter("line_id < 500").unionByName(nameless))
+    assert out.count() == N - 500 and out.agg(F.min("line_id")).first()[0] == 500 and largest_task(out) < N / 8
