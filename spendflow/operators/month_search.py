@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendflow.operators.partitions import spread
 from spendflow.sources.sinks import write_table
 
 TERM = r"([0-9]+\.[0-9]+|[\p{L}\p{N}]+)"
@@ -47,12 +48,13 @@ def search_months(spark: SparkSession, path: str, questions: DataFrame) -> DataF
     asked = questions.select("account_id", "question").distinct()
     index = spark.read.parquet(f"{path}/terms")
     # One entry a term: an account has few months, so the list stays short however many rows it has.
-    entries = index.groupBy("account_id", "term").agg(F.collect_list(F.struct("month", "uses")).alias("in_months"))
+    size = index.count()
+    entries = spread(index, size, "account_id", "term").groupBy("account_id", "term").agg(F.collect_list(F.struct("month", "uses")).alias("in_months"))
     hits = (asked.select("account_id", "question", F.explode(terms(F.col("question"))).alias("term"))
             .join(entries, ["account_id", "term"]).join(months, "account_id")
             .withColumn("weight", F.log(1 + F.col("n_months") / F.size("in_months")))
             .select("account_id", "question", "weight", F.inline("in_months")))
-    scores = hits.groupBy("account_id", "question", "month").agg(
+    scores = spread(hits, size, "account_id", "question").groupBy("account_id", "question", "month").agg(
         F.round(F.sum("weight"), 9).alias("score"), F.sum("uses").alias("uses"))
     best = scores.groupBy("account_id", "question").agg(
         F.max_by("month", F.struct("score", "uses", "month")).alias("best"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendflow.operators import chunks, features, merge, partitions, retrieval, summaries
 from spendflow.operators.anomalies import detect_anomalies
 from spendflow.operators.daily_run import missing
+from spendflow.operators.month_search import search_months, store_month_index
 
 N = 4000
 
@@ -57,3 +58,12 @@ def test_missing_transactions_are_found_in_small_tasks(rows, small_tasks):
     nameless = rows.withColumn("merchant_clean", F.lit(None).cast("string"))
     out = missing(rows.unionByName(nameless), rows.filter("line_id < 500").unionByName(nameless))
     assert out.count() == N - 500 and out.agg(F.min("line_id")).first()[0] == 500 and largest_task(out) < N / 8
+
+
+def test_month_search_deals_its_index_out_by_rows(spark, rows, small_tasks, scratch):
+    documents = rows.limit(400).select("account_id", F.lit("2024-01").alias("month"), F.to_json(F.array(F.struct(
+        F.col("date").cast("string").alias("date"), "merchant_clean", "amount", "category"))).alias("doc"))
+    store_month_index(documents, scratch)
+    found = search_months(spark, scratch, rows.select("account_id", F.col("merchant_clean").alias("question")))
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 2
+    assert found.count() == N and found.select("found_month").distinct().collect() == [("2024-01",)]
