@@ -105,20 +105,19 @@ def retrieve_for_months(scored: DataFrame, k: int = 20, dim: int = DEFAULT_DIM,
     """Nearest ``k`` transaction documents of each account-month to that month's question.
 
     A question names the month only, so there are as many as calendar months and every
-    task gets them all.  Rows are ranked without their texts and vectors, which are
-    several times longer than the rows; the found ones get their text again.  ``size`` is
-    about the number of rows.
+    task gets them all.  Rows are sent to their month without their texts and vectors, which are
+    several times longer than the rows, and without the hash that settles equal distances, which does
+    not compress.  The found ones get their text again.  ``size`` is about the number of rows.
     """
     doc_id = F.sha2(F.concat_ws("|", "account_id", F.col("date").cast("string"), F.coalesce("merchant_clean", F.lit("\u0000")),
                                 F.col("amount").cast("string")), 256)
     months = scored.select(month_key(F.col("date")).alias("month")).distinct()
     asked = embed(month_questions(months), ["month"], "question", dim).select(
         F.col("month").alias("_month"), F.col("embedding").alias("_qv"))
-    rows = scored.select(*SCORED_DOC_COLUMNS, month_key(F.col("date")).alias("_month"), doc_id.alias("_doc_id"),
-                         transaction_text().alias("_doc"))
-    rows = embed(rows, [*SCORED_DOC_COLUMNS, "_month", "_doc_id"], "_doc", dim).join(F.broadcast(asked), "_month")
+    rows = scored.select(*SCORED_DOC_COLUMNS, month_key(F.col("date")).alias("_month"), transaction_text().alias("_doc"))
+    rows = embed(rows, [*SCORED_DOC_COLUMNS, "_month"], "_doc", dim).join(F.broadcast(asked), "_month")
     rows = rows.withColumn("distance", l2(F.col("embedding"), F.col("_qv"))).drop("embedding", "_qv")
-    rows = spread(rows, size, "account_id", "_month")
+    rows = spread(rows, size, "account_id", "_month").withColumn("_doc_id", doc_id)
     w = Window.partitionBy("account_id", "_month").orderBy("distance", "_doc_id")
     return (rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("account_id", F.col("_month").alias("month"), F.col("rank").cast("int"),

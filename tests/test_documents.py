@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendflow.operators import chunks as CH
+from spendflow.operators import partitions
 from spendflow.operators import retrieval as RT
 from spendflow.operators import summaries as SM
 from spendflow.plans import inputs, scoring_jobs
@@ -97,6 +98,15 @@ def test_month_retrieval_shuffles_rows_without_texts_and_vectors(scored):
     assert "BroadcastHashJoin" in physical and "SortMergeJoin" not in physical
 
 
+def test_month_retrieval_hashes_rows_where_they_are_ranked(scored, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 200)
+    dealt = RT.retrieve_for_months(scored, k=5, size=scored.count())
+    plan = dealt._jdf.queryExecution().optimizedPlan().toString()
+    sent = plan[plan.index("RepartitionByExpression"):]
+    assert "distance" in sent and "_doc_id" not in sent
+    assert sorted(dealt.collect()) == sorted(RT.retrieve_for_months(scored, k=5).collect())
+
+
 def test_month_retrieval_top_docs_equal_numpy_ranking(spark, scored):
     hits = RT.retrieve_for_months(scored, k=5)
     key = hits.select("account_id", "month").orderBy("account_id", "month").first()
